@@ -64,7 +64,8 @@ def changed_ids(ids: DataFrame, etags: DataFrame) -> DataFrame:
 def changed_responses(ok: DataFrame, etags: DataFrame) -> DataFrame:
     """Status-200 rows (repeats once) whose token changed; all columns of `ok` are kept."""
     keep = changed_ids(response_ids(ok), etags).select("endpoint", "fetched_at")
-    return ok.join(keep, ["endpoint", "fetched_at"], "left_semi").dropDuplicates()
+    kept = ok.join(keep, ["endpoint", "fetched_at"], "left_semi").dropDuplicates()
+    return kept.select(*ok.columns)
 
 
 def token_checkpoint(processed: DataFrame) -> DataFrame:
