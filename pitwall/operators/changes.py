@@ -61,6 +61,15 @@ def changed_ids(ids: DataFrame, etags: DataFrame) -> DataFrame:
     return prev.filter(changed).select("endpoint", "fetched_at", "etag")
 
 
+def not_older_than_token(rows: DataFrame, etags: DataFrame) -> DataFrame:
+    """Drop responses fetched before the response whose token is stored for the endpoint."""
+    stored = etags.select("endpoint", F.col("fetched_at").alias("_token_at"))
+    kept = rows.join(stored, "endpoint", "left").filter(
+        F.col("_token_at").isNull() | (F.col("fetched_at") >= F.col("_token_at"))
+    )
+    return kept.drop("_token_at")
+
+
 def changed_responses(ok: DataFrame, etags: DataFrame) -> DataFrame:
     """Status-200 rows (repeats once) whose token changed; all columns of `ok` are kept."""
     keep = changed_ids(response_ids(ok), etags).select("endpoint", "fetched_at")
@@ -71,7 +80,8 @@ def changed_responses(ok: DataFrame, etags: DataFrame) -> DataFrame:
 def token_checkpoint(processed: DataFrame) -> DataFrame:
     """Per endpoint, the token of the newest processed response that carries one."""
     with_token = processed.filter(F.col("etag").isNotNull())
-    return with_token.groupBy("endpoint").agg(F.max_by("etag", "fetched_at").alias("etag"))
+    newest = F.max_by(F.struct("etag", "fetched_at"), "fetched_at").alias("t")
+    return with_token.groupBy("endpoint").agg(newest).select("endpoint", "t.etag", "t.fetched_at")
 
 
 def etag_checkpoint(stored: DataFrame, processed: DataFrame, as_of: Column) -> DataFrame:

@@ -60,6 +60,8 @@ class SyncRun:
     as_of: str
     sync_type: S.SyncType = S.SyncType.FULL
     mode: str = "quarantine"
+    # Ignore responses fetched before the one whose token is stored (late landings).
+    skip_stale: bool = False
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     touched: dict[str, int] = field(default_factory=dict)
 
@@ -93,6 +95,8 @@ class SyncRun:
 
     def step(self, kind: str) -> None:
         ok = responses_of_kind(self.feed.filter(F.col("status") == 200), kind)
+        if self.skip_stale:
+            ok = C.not_older_than_token(ok, self.warehouse.read("etags"))
         scoped = self._in_scope(kind, ok)
         changed = C.changed_ids(C.response_ids(scoped), self.warehouse.read("etags"))
         changed = self._write_back(changed, f"{kind}/changed")
@@ -198,9 +202,10 @@ def run_sync(
     sync_type: S.SyncType,
     steps: Sequence[str],
     mode: str = "quarantine",
+    skip_stale: bool = False,
 ) -> DataFrame:
     """Run sync `steps` with one scope against a warehouse; returns the summary."""
-    run = SyncRun(spark, feed, warehouse, as_of, sync_type, mode)
+    run = SyncRun(spark, feed, warehouse, as_of, sync_type, mode, skip_stale)
     if sync_type == S.SyncType.LIVE and not any_live_event(warehouse, run.as_of_col):
         return run.run([])
     return run.run(steps)

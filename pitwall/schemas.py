@@ -387,9 +387,11 @@ ALLIANCE_TEAMS = TableSpec(
     season_from="event_key",
 )
 
+# `fetched_at` records which response the token came from, so that a response landing late
+# (older than the stored token) can be ignored by the stream.
 ETAGS = TableSpec(
     name="etags",
-    ddl="endpoint STRING, etag STRING",
+    ddl="endpoint STRING, etag STRING, fetched_at TIMESTAMP",
     key=("endpoint",),
     required=("endpoint", "etag"),
 )
