@@ -36,6 +36,7 @@ from pitwall.operators.merge import newest_per_key
 from pitwall.operators.views import semi_event_roster, semi_known_teams, semi_scoped_events
 from pitwall.plans.checks import ROSTERED
 from pitwall.plans.inputs import DEFAULT_AS_OF, responses
+from pitwall.functions.columns import season_of
 from pitwall.schemas import KIND_TABLES, TABLES
 from pitwall.session import new_work_dir
 from pitwall.sources.feed import parse_bodies, responses_of_kind
@@ -64,17 +65,25 @@ class SyncRun:
     skip_stale: bool = False
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     touched: dict[str, int] = field(default_factory=dict)
+    _kept: list[DataFrame] = field(default_factory=list)
 
     @property
     def as_of_col(self) -> Column:
         return S.as_of_column(self.as_of)
 
-    def _scratch(self, name: str) -> str:
-        return f"{self.warehouse.root}/_runs/{self.run_id}/{name}"
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate result reused by several writes of this step."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(df)
+        return df
 
     def _write_back(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result to the run folder and read it back (cuts lineage)."""
-        path = self._scratch(name)
+        """Write an intermediate result to the run folder and read it back.
+
+        This cuts the lineage: later plans start from a file scan, a lost executor does not
+        recompute the parse, and planning stays cheap however long the step's plan grows.
+        """
+        path = f"{self.warehouse.root}/_runs/{self.run_id}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -98,14 +107,21 @@ class SyncRun:
         if self.skip_stale:
             ok = C.not_older_than_token(ok, self.warehouse.read("etags"))
         scoped = self._in_scope(kind, ok)
-        changed = C.changed_ids(C.response_ids(scoped), self.warehouse.read("etags"))
-        changed = self._write_back(changed, f"{kind}/changed")
-        batch = parse_bodies(scoped.join(changed.select(*_ID), _ID, "left_semi"), kind)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = self._write_back(
+            C.changed_ids(C.response_ids(scoped), self.warehouse.read("etags")),
+            f"{kind}/changed",
+        )
+        if changed.isEmpty():
+            return
+        batch = self._keep(
+            parse_bodies(scoped.join(changed.select(*_ID), _ID, "left_semi"), kind)
+        )
         try:
             self._apply(kind, batch, changed)
         finally:
-            batch.unpersist()
+            for df in self._kept:
+                df.unpersist()
+            self._kept.clear()
 
     def _tagged(self, kind: str, usable: DataFrame) -> dict[str, DataFrame]:
         out = {}
@@ -128,38 +144,61 @@ class SyncRun:
 
         return parents
 
+    def _seasons(self, updates: dict[str, DataFrame]) -> dict[str, list[int]]:
+        """Seasons each table's updates touch, gathered in one small job."""
+        parts = [
+            df.select(F.lit(t).alias("t"), season_of(TABLES[t].season_from).alias("s"))
+            for t, df in updates.items()
+            if TABLES[t].season_from
+        ]
+        found: dict[str, list[int]] = {t: [] for t in updates}
+        if parts:
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            for r in union.distinct().collect():
+                found[r["t"]].append(r["s"])
+        return found
+
     def _apply(self, kind: str, batch: DataFrame, changed: DataFrame) -> None:
         usable = batch.filter("is_valid")
-        invalid = batch.filter(~F.col("is_valid")).select(*_ID, "etag", "param").distinct()
+        invalid = batch.filter(~F.col("is_valid")).select(*_ID)
         tagged = self._tagged(kind, usable)
-        violations = Q.all_violations(tagged, self._parents(tagged))
-        violations = self._write_back(violations, f"{kind}/violations")
-        blocked = violations.filter(F.col("rule").isin(*Q.BLOCKING_RULES)).select(*_ID)
-        rejected = self._write_back(
-            invalid.select(*_ID).unionByName(blocked).distinct(), f"{kind}/rejected"
+        violations = self._write_back(
+            Q.all_violations(tagged, self._parents(tagged)), f"{kind}/violations"
         )
+        blocked = violations.filter(F.col("rule").isin(*Q.BLOCKING_RULES)).select(*_ID)
+        rejected = self._write_back(invalid.unionByName(blocked).distinct(), f"{kind}/rejected")
         if self.mode == "fail" and not rejected.isEmpty():
             first = rejected.orderBy(*_ID).first()
             raise RejectedResponse(f"response rejected: {first['endpoint']} {first['fetched_at']}")
         self._quarantine(kind, rejected, violations)
-        for table, rows in tagged.items():
-            accepted = rows.join(rejected, _ID, "left_anti")
-            updates = N.table_rows(newest_per_key(accepted, TABLES[table].key), table)
-            _, touched = self.warehouse.merge(
-                table, updates, self.as_of_col, insert_only=(table == "event_teams")
+        updates = {
+            table: self._write_back(
+                N.table_rows(
+                    newest_per_key(rows.join(rejected, _ID, "left_anti"), TABLES[table].key),
+                    table,
+                ),
+                f"{kind}/{table}_updates",
+            )
+            for table, rows in tagged.items()
+        }
+        seasons = self._seasons(updates)
+        for table, rows in updates.items():
+            touched = self.warehouse.merge(
+                table, rows, self.as_of_col, insert_only=(table == "event_teams"),
+                seasons=seasons[table],
             )
             self.touched[table] = self.touched.get(table, 0) + touched
         processed = changed.join(rejected, _ID, "left_anti")
-        _, touched = self.warehouse.merge("etags", C.token_checkpoint(processed), self.as_of_col)
+        touched = self.warehouse.merge("etags", C.token_checkpoint(processed), self.as_of_col)
         self.touched["etags"] = self.touched.get("etags", 0) + touched
 
     def _quarantine(self, kind: str, rejected: DataFrame, violations: DataFrame) -> None:
-        """Keep rejected responses and their violations for inspection."""
-        root = f"{self.warehouse.root}/_quarantine/{self.run_id}/{kind}"
-        rejected.write.mode("overwrite").parquet(f"{root}/responses")
-        violations.join(rejected, _ID, "left_semi").write.mode("overwrite").parquet(
-            f"{root}/violations"
-        )
+        """Keep rejected responses with their violations (one row per violation, or one
+        row with null violation columns for a body that does not parse)."""
+        path = f"{self.warehouse.root}/_quarantine/{self.run_id}/{kind}"
+        rejected.join(violations, _ID, "left").write.mode("overwrite").parquet(path)
 
     # --- whole jobs -------------------------------------------------------------------------
 

@@ -31,10 +31,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session for local runs and tests."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A session for local runs and tests (in local mode the driver memory is all there is)."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName("pitwall")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

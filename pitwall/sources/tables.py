@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -109,29 +109,35 @@ class Warehouse:
         return f"{self.root}/_staging/{uuid.uuid4().hex}"
 
     def merge(
-        self, table: str, updates: DataFrame, as_of: Column, insert_only: bool = False
-    ) -> tuple[int, int]:
-        """Upsert (or insert-if-absent) `updates` into `table`; return (rows_after, touched).
-
-        Only the seasons present in `updates` are read and rewritten.  An empty update
-        leaves the table as it is.
+        self,
+        table: str,
+        updates: DataFrame,
+        as_of: Column,
+        insert_only: bool = False,
+        seasons: Sequence[int] | None = None,
+    ) -> int:
+        """Upsert (or insert-if-absent) `updates` into `table`; return the keys written.
+
+        Only the seasons present in `updates` are read and rewritten (`seasons` may give
+        them when the caller already knows them).  Nothing is rewritten when no key is
+        inserted or overwritten.  The merged rows are staged first, so the job never
+        overwrites files it reads.
         """
         spec = TABLES[table]
         key = list(spec.key)
         updates = updates.select(*[c for c in spec.columns if c in updates.columns])
         if spec.season_from:
-            seasons = [
-                r[0]
-                for r in updates.select(season_of(spec.season_from).alias("s"))
-                .distinct()
-                .collect()
-            ]
+            if seasons is None:
+                seasons = [
+                    r[0]
+                    for r in updates.select(season_of(spec.season_from).alias("s"))
+                    .distinct()
+                    .collect()
+                ]
             if not seasons:
-                return self.count(table), 0
+                return 0
             target = self.read_seasons(table, seasons)
         else:
-            if updates.isEmpty():
-                return self.count(table), 0
             target = self.read(table)
         if insert_only:
             merged = insert_if_absent(target, updates, key, as_of)
@@ -139,13 +145,18 @@ class Warehouse:
             merged = upsert(target, updates, key, as_of)
         staging = self._staging()
         cols = spec.stored_schema.fieldNames()
-        staged = merged.select(*cols, "_touched")
+        # The count of written keys rides along with the staging write (no extra job).
+        written = Observation(f"merge_{table}")
+        staged = merged.select(*cols, "_touched").observe(
+            written, F.sum(F.col("_touched").cast("long")).alias("touched")
+        )
         staged.write.mode("overwrite").parquet(staging)
-        back = self.spark.read.parquet(staging)
-        touched = back.filter("_touched").count()
-        self._write(spec, back.select(*cols), self.path(table), dynamic=True)
+        touched = int(written.get["touched"] or 0)
+        if touched:
+            back = self.spark.read.parquet(staging).select(*cols)
+            self._write(spec, back, self.path(table), dynamic=True)
         remove_own_folder(self.spark, staging)
-        return self.count(table), touched
+        return touched
 
 
 def import_tables(

@@ -14,7 +14,6 @@ same values and the same instant.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +26,21 @@ LIVE_INTERVAL = "7 minutes"
 
 
 def apply_live_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
-    """Apply one landed batch as a live sync at the batch's latest landing time."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        latest = batch.agg(F.max("landed_at").alias("t")).first()["t"]
-        if latest is None:
-            return
-        as_of = latest.strftime("%Y-%m-%d %H:%M:%S.%f")
-        run_sync(spark, batch, warehouse, as_of, S.SyncType.LIVE, STEPS_EVENTS,
-                 skip_stale=True)
-    finally:
-        batch.unpersist()
+    """Apply one landed batch as a live sync at the batch's latest landing time.
+
+    The instant and whether any event is live at it are found in one small job; a batch
+    landing while no event is live changes nothing.
+    """
+    latest = batch.select(F.max("landed_at")).scalar()
+    live = S.scoped_event_keys(warehouse.read("events"), latest, S.SyncType.LIVE)
+    probe = spark.range(1).select(
+        latest.alias("as_of"), live.select(F.count(F.lit(1)) > 0).scalar().alias("live")
+    ).first()
+    if probe["as_of"] is None or not probe["live"]:
+        return
+    as_of = probe["as_of"].strftime("%Y-%m-%d %H:%M:%S.%f")
+    run_sync(spark, batch, warehouse, as_of, S.SyncType.LIVE, STEPS_EVENTS,
+             skip_stale=True)
 
 
 def start_live_stream(
