@@ -1,11 +1,11 @@
 """The landed feed: one row per API fetch, with its status, change token and JSON body.
 
-Reading goes through three narrow steps, none of which moves a body between tasks except the
-one de-duplication:
+Reading goes through three narrow steps, none of which moves a body between tasks:
 
 * `responses_of_kind` keeps the fetches of one endpoint family (prefix and suffix tests that
   reach the Parquet scan) and derives `kind` and `param` from the path;
-* `landed_ok` keeps status 200 and counts exact repeated rows once;
+* `landed_ok` keeps status 200 (exact repeated rows are not removed here: every consumer
+  is insensitive to them, which saves a shuffle of the bodies);
 * `parse_bodies` parses each body under its kind's declared schema and tells a valid document
   (including JSON `null` and `[]`) from text that is not JSON of that shape.
 """
@@ -57,9 +57,13 @@ def responses_of_kind(responses: DataFrame, kinds: str | tuple[str, ...]) -> Dat
 
 
 def landed_ok(responses: DataFrame, kinds: str | tuple[str, ...]) -> DataFrame:
-    """Status-200 fetches of the given kinds, exact repeated rows counted once."""
+    """Status-200 fetches of the given kinds.
+
+    Exact repeated rows are kept: they parse into identical rows, and every consumer
+    (newest row per key, per-response counts of distinct positions, de-duplicated
+    violations) counts them once.
+    """
     df = responses.filter(F.col("status") == 200).select(*RESPONSE_COLUMNS)
-    df = df.dropDuplicates(RESPONSE_COLUMNS)
     return responses_of_kind(df, kinds)
 
 
@@ -89,7 +93,7 @@ def parse_bodies(df: DataFrame, kind: str) -> DataFrame:
 
 
 def parsed_responses(responses: DataFrame, kind: str) -> DataFrame:
-    """All status-200 fetches of one kind (repeats once), parsed, valid or not."""
+    """All status-200 fetches of one kind, parsed, valid or not."""
     return parse_bodies(landed_ok(responses, kind), kind)
 
 
