@@ -19,15 +19,29 @@ BUCKET_SECONDS = 3600
 
 
 def response_ids(ok: DataFrame) -> DataFrame:
-    """One narrow row per distinct status-200 response: endpoint, fetched_at, etag."""
-    return ok.select("endpoint", "fetched_at", "etag").dropDuplicates(["endpoint", "fetched_at"])
+    """One narrow row per distinct (endpoint, fetched_at, etag) of status-200 responses."""
+    return ok.select("endpoint", "fetched_at", "etag").distinct()
+
+
+def keep_responses(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `rows` whose (endpoint, fetched_at, etag) is in `ids` (null tokens match)."""
+    i = ids.select(
+        F.col("endpoint").alias("_e"), F.col("fetched_at").alias("_f"), F.col("etag").alias("_t")
+    )
+    cond = (
+        (rows["endpoint"] == i["_e"]) & (rows["fetched_at"] == i["_f"])
+        & rows["etag"].eqNullSafe(i["_t"])
+    )
+    return rows.join(i, cond, "left_semi")
 
 
 def previous_tokens(ids: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add `prev_etag`: the latest non-null token among earlier rows of the same endpoint."""
-    bucket = F.floor(F.unix_micros("fetched_at") / F.lit(bucket_seconds * 1_000_000))
-    rows = ids.withColumn("_b", bucket)
-    before = Window.partitionBy("endpoint", "_b").orderBy("fetched_at").rowsBetween(
+    micros = F.unix_micros("fetched_at")
+    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000))
+    rows = ids.withColumns({"_b": bucket, "_us": micros})
+    # Strictly earlier fetches only: responses fetched at the same instant are peers.
+    before = Window.partitionBy("endpoint", "_b").orderBy("_us").rangeBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("_prev_in", F.last("etag", ignorenulls=True).over(before))
@@ -43,7 +57,7 @@ def previous_tokens(ids: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Dat
     return (
         rows.join(carry, ["endpoint", "_b"], "left")
         .withColumn("prev_etag", F.coalesce("_prev_in", "_carry"))
-        .drop("_b", "_prev_in", "_carry")
+        .drop("_b", "_us", "_prev_in", "_carry")
     )
 
 
@@ -72,8 +86,7 @@ def not_older_than_token(rows: DataFrame, etags: DataFrame) -> DataFrame:
 
 def changed_responses(ok: DataFrame, etags: DataFrame) -> DataFrame:
     """Status-200 rows (repeats once) whose token changed; all columns of `ok` are kept."""
-    keep = changed_ids(response_ids(ok), etags).select("endpoint", "fetched_at")
-    kept = ok.join(keep, ["endpoint", "fetched_at"], "left_semi").dropDuplicates()
+    kept = keep_responses(ok, changed_ids(response_ids(ok), etags)).dropDuplicates()
     return kept.select(*ok.columns)
 
 

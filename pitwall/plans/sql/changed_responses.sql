@@ -1,9 +1,10 @@
--- Status-200 responses whose token differs from the latest token seen before for the endpoint.
+-- Status-200 responses whose token differs from the latest token fetched strictly before
+-- for the endpoint (or the stored one when there is none).
 WITH ok AS (SELECT DISTINCT * FROM responses WHERE status = 200),
 prev AS (
     SELECT *, last_value(etag IGNORE NULLS) OVER (
                   PARTITION BY endpoint ORDER BY fetched_at
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_etag
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prev_etag
     FROM ok
 )
 SELECT p.endpoint, p.status, p.etag, p.body, p.fetched_at, p.landed_at

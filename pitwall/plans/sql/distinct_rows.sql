@@ -13,6 +13,8 @@ WITH ok AS (
              "lat":"DOUBLE","lng":"DOUBLE","division_keys":["VARCHAR"],
              "parent_event_key":"VARCHAR"}]') AS doc
     FROM ok WHERE json_valid(body) AND json_type(body) IN ('ARRAY', 'NULL')
+      AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                   lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true)
 ), elements AS (
     SELECT endpoint, fetched_at, unnest(range(len(doc))) AS pos, unnest(doc) AS e
     FROM parsed WHERE doc IS NOT NULL

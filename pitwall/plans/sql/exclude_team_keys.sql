@@ -7,6 +7,8 @@ WITH ok AS (
 ), parsed AS (
     SELECT endpoint, fetched_at, param, json_transform(body, '["VARCHAR"]') AS doc
     FROM ok WHERE json_valid(body) AND json_type(body) IN ('ARRAY', 'NULL')
+      AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                   lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)
 ), elements AS (
     SELECT endpoint, fetched_at, param, unnest(range(len(doc))) AS pos, unnest(doc) AS team_key
     FROM parsed WHERE doc IS NOT NULL

@@ -114,7 +114,7 @@ class SyncRun:
         if changed.isEmpty():
             return
         batch = self._keep(
-            parse_bodies(scoped.join(changed.select(*_ID), _ID, "left_semi"), kind)
+            parse_bodies(C.keep_responses(scoped, changed), kind)
         )
         try:
             self._apply(kind, batch, changed)

@@ -80,14 +80,14 @@ def parse_bodies(df: DataFrame, kind: str) -> DataFrame:
     parsed = F.from_json(
         wrapped, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
+    valid = F.col("body").isNotNull() & F.col("_parsed._corrupt").isNull()
+    if PAYLOAD_TYPES[kind] == "ARRAY<STRING>":
+        # A string field accepts any JSON value as text; a list of keys must hold strings.
+        shape = F.schema_of_variant(F.try_parse_json(F.col("body")))
+        valid = valid & shape.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
     return (
         df.withColumn("_parsed", parsed)
-        .withColumns(
-            {
-                "doc": F.col("_parsed.v"),
-                "is_valid": F.col("body").isNotNull() & F.col("_parsed._corrupt").isNull(),
-            }
-        )
+        .withColumns({"doc": F.col("_parsed.v"), "is_valid": valid})
         .drop("_parsed")
     )
 
