@@ -5,7 +5,8 @@ Each normalizer returns *tagged rows*: the table's columns plus the provenance o
 list).  Tags let the quality checks blame a response and let `newest_per_key` pick the row
 of the newest response.  `table_rows` strips them.
 
-All normalizers are narrow: scans, generators and projections only.
+All normalizers are narrow (scans, generators and projections), except the districts one,
+which removes identical district rows within each response with a small aggregation.
 """
 
 from __future__ import annotations
@@ -90,9 +91,17 @@ def normalize_events(usable_events: DataFrame) -> DataFrame:
 
 
 def normalize_event_districts(usable_events: DataFrame) -> DataFrame:
-    """Districts of the surviving events; events without a district give none."""
+    """Districts of the surviving events; events without a district give none.
+
+    Identical district rows of one response count once (many events share a district), so
+    only two different spellings of one key make a repeated key.
+    """
     df = drop_null_keys(surviving_events(usable_events), "district")
-    return _tagged(df.select(*PROVENANCE, "pos", "district.*"), "event_districts")
+    rows = df.select(*PROVENANCE, "pos", "district.*")
+    rows = rows.groupBy(*PROVENANCE, "key", "year", "abbreviation", "display_name").agg(
+        F.max("pos").alias("pos")
+    )
+    return _tagged(rows, "event_districts")
 
 
 # --- rosters ------------------------------------------------------------------------------------

@@ -235,3 +235,16 @@ def test_events_normalizer_parses_dates_and_districts(spark):
     assert len(ev) == 1 and ev[0]["district_key"] == "2024ne"
     assert ev[0]["start_date"] == dt.date(2024, 3, 7) and ev[0]["end_date"] is None
     assert [r["key"] for r in N.normalize_event_districts(usable).collect()] == ["2024ne"]
+
+
+def test_shared_district_is_not_a_repeated_key_but_two_spellings_are(spark):
+    ne = {"key": "2024ne", "abbreviation": "NE", "display_name": "New E", "year": 2024}
+    other = dict(ne, display_name="New England")
+    same = [event("2024abc", "2024-03-07", "2024-03-09", district=ne),
+            event("2024def", "2024-03-14", "2024-03-16", district=ne)]
+    spelled = [event("2024ghi", "2024-03-07", "2024-03-09", district=ne),
+               event("2024jkl", "2024-03-14", "2024-03-16", district=other)]
+    rows = [response("/events/2024", same, 0), response("/events/2023", spelled, 1)]
+    usable = usable_responses(feed(spark, rows), "events")
+    v = Q.check_primary_keys(N.normalize_event_districts(usable), "event_districts").collect()
+    assert [(r["endpoint"], r["value"]) for r in v] == [("/events/2023", "2")]
