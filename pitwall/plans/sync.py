@@ -145,7 +145,7 @@ class SyncRun:
         return parents
 
     def _seasons(self, updates: dict[str, DataFrame]) -> dict[str, list[int]]:
-        """Seasons each table's updates touch, gathered in one small job."""
+        """Seasons each table's rows touch, gathered in one small job."""
         parts = [
             df.select(F.lit(t).alias("t"), season_of(TABLES[t].season_from).alias("s"))
             for t, df in updates.items()
@@ -174,16 +174,14 @@ class SyncRun:
             raise RejectedResponse(f"response rejected: {first['endpoint']} {first['fetched_at']}")
         self._quarantine(kind, rejected, violations)
         updates = {
-            table: self._write_back(
-                N.table_rows(
-                    newest_per_key(rows.join(rejected, _ID, "left_anti"), TABLES[table].key),
-                    table,
-                ),
-                f"{kind}/{table}_updates",
+            table: N.table_rows(
+                newest_per_key(rows.join(rejected, _ID, "left_anti"), TABLES[table].key),
+                table,
             )
             for table, rows in tagged.items()
         }
-        seasons = self._seasons(updates)
+        # Seasons of all candidate rows (a superset of the accepted ones), in one job.
+        seasons = self._seasons(tagged)
         for table, rows in updates.items():
             touched = self.warehouse.merge(
                 table, rows, self.as_of_col, insert_only=(table == "event_teams"),

@@ -29,6 +29,8 @@ SEASON = "season"
 
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read Parquet under an explicit schema; a path that does not exist reads as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -83,9 +85,14 @@ class Warehouse:
     def count(self, table: str) -> int:
         return self.read(table).count()
 
-    def _write(self, spec: TableSpec, df: DataFrame, path: str, dynamic: bool) -> None:
+    def _write(
+        self, spec: TableSpec, df: DataFrame, path: str, dynamic: bool, spread: bool = True
+    ) -> None:
         writer = df.write.mode("overwrite")
-        if spec.season_from:
+        if spec.season_from and not spread:
+            df = df.withColumn(SEASON, season_of(spec.season_from))
+            writer = df.write.mode("overwrite").partitionBy(SEASON)
+        elif spec.season_from:
             # Range partitioning on (season, key) keeps a large season spread over many
             # tasks while each task writes few, key-sorted files.
             key = list(spec.key)
@@ -100,10 +107,13 @@ class Warehouse:
         writer.parquet(path)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Write all rows of a table (used to import stored tables)."""
+        """Write all rows of a table (used to import stored tables).
+
+        Each input task writes its own season folders; there is no shuffle.
+        """
         spec = TABLES[table]
         cols = [F.col(c) for c in spec.stored_schema.fieldNames()]
-        self._write(spec, df.select(*cols), self.path(table), dynamic=False)
+        self._write(spec, df.select(*cols), self.path(table), dynamic=False, spread=False)
 
     def _staging(self) -> str:
         return f"{self.root}/_staging/{uuid.uuid4().hex}"
@@ -138,6 +148,8 @@ class Warehouse:
                 return 0
             target = self.read_seasons(table, seasons)
         else:
+            if updates.isEmpty():
+                return 0
             target = self.read(table)
         if insert_only:
             merged = insert_if_absent(target, updates, key, as_of)
