@@ -250,10 +250,21 @@ def run_sync(
 
 # --- jobs over a data folder ------------------------------------------------------------------
 
+def tables_read(steps: Sequence[str]) -> list[str]:
+    """Stored tables the steps read: their own, their parents, tokens, scope and rosters."""
+    needed = {"etags"}
+    for kind in steps:
+        needed |= set(KIND_TABLES[kind])
+        needed |= {ref.parent for t in KIND_TABLES[kind] for ref in TABLES[t].references}
+        if kind not in ("teams", "events"):
+            needed |= {"events", "event_teams", "teams"}
+    return [t for t in TABLES if t in needed]
+
+
 def _job(spark: SparkSession, data_dir: str, sync_type: S.SyncType, steps: Sequence[str],
          as_of: str | None) -> DataFrame:
     warehouse = Warehouse(spark, new_work_dir(spark, "sync"))
-    import_tables(spark, data_dir, warehouse)
+    import_tables(spark, data_dir, warehouse, tables_read(steps))
     return run_sync(spark, responses(spark, data_dir), warehouse, as_of or DEFAULT_AS_OF,
                     sync_type, steps)
 
