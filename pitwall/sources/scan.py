@@ -42,7 +42,9 @@ def scan_envelope_details(usable: DataFrame) -> DataFrame:
 
 
 def element_json(elements: DataFrame) -> DataFrame:
-    """Re-encode each scanned element as compact JSON of its declared fields."""
-    return elements.select(
-        "endpoint", "fetched_at", "pos", F.to_json(F.col("e")).alias("element_json")
-    )
+    """Re-encode each scanned element as compact JSON of its declared fields.
+
+    Every declared field is written, null ones included; undeclared fields are gone.
+    """
+    text = F.to_json(F.col("e"), {"ignoreNullFields": "false"})
+    return elements.select("endpoint", "fetched_at", "pos", text.alias("element_json"))
