@@ -29,8 +29,14 @@ class SyncType(str, Enum):
 
 
 def as_of_column(as_of: str) -> Column:
-    """A timestamp literal (UTC) for an `as_of` given as text."""
-    return F.to_timestamp(F.lit(as_of))
+    """The instant `as_of` (text; UTC unless it carries an offset) as a timestamp literal.
+
+    The text is read as UTC whatever the session time zone is.
+    """
+    text = as_of.strip()
+    if not (text.endswith("Z") or "+" in text[10:] or text[10:].count("-") > 0):
+        text += "Z"
+    return F.lit(text).cast("timestamp")
 
 
 def event_activity(events: DataFrame, as_of: Column) -> DataFrame:
