@@ -5,9 +5,25 @@ Each takes (spark, folder), reads whole tables and returns one row per input row
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pitwall.llm import language_id, near_duplicates, quality_rules
+from pitwall.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    quality_rules,
+    sentencepiece_lattice,
+)
+
+
+PIECES = "piece_bpe_32k.model"
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +70,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of each document, on pairs of words."""
     docs = read(spark, folder, "documents")
     return near_duplicates.near_duplicates(docs, shingle_words=2, threshold=80)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, one row per document and benchmark text."""
+    found = decontamination.find_overlaps(
+        read(spark, folder, "documents"), read(spark, folder, "benchmark"), carry=["doc_id"]
+    )
+    return found.select(
+        "doc.doc_id", F.col("item").alias("item_id"), "first_word", "n_words", "n_equal"
+    )
+
+
+def pieces_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to its exact text."""
+    docs = read(spark, folder, "documents")
+    return sentencepiece_lattice.encode(docs, piece_model(), carry=["doc_id"]).select(
+        "doc.doc_id", F.size("ids").alias("n_pieces"), "ids", "restored"
+    )

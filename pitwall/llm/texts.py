@@ -24,7 +24,7 @@ def carried(df: DataFrame, carry: Iterable[str] | None, text: str) -> DataFrame:
     names = df.columns if carry is None else list(carry)
     return df.select(
         (F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.lit(True)).alias("doc"),
-        F.col(f"`{text}`").cast("string").alias("text"),
+        F.col(f"`{text}`").alias("text"),
     )
 
 
