@@ -13,9 +13,12 @@ from pitwall.llm import (
     decontamination,
     language_id,
     near_duplicates,
+    quality_classifier,
     quality_rules,
     sentencepiece_lattice,
+    toxicity,
 )
+from pitwall.llm.components import saved
 
 
 PIECES = "piece_bpe_32k.model"
@@ -30,6 +33,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def small(rows: DataFrame, at_most: int = 2_000_000) -> DataFrame:
+    """Narrow rows marked for broadcast if they are few; else the table as it is."""
+    return F.broadcast(rows) if rows.count() <= at_most else rows
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to a fold, dealt by the checksum of its key."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
@@ -88,3 +96,35 @@ def pieces_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepiece_lattice.encode(docs, piece_model(), carry=["doc_id"]).select(
         "doc.doc_id", F.size("ids").alias("n_pieces"), "ids", "restored"
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled three quarters."""
+    docs = quality_classifier.statistics(read(spark, folder, "documents"), carry=["doc_id"])
+    docs = saved(docs.select("doc.doc_id", "statistics"), "statistics")
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit(docs.where(~in_fold("doc_id", 4, 2)).join(labels, "doc_id"))
+    return quality_classifier.score(docs, model).select(
+        "doc_id",
+        in_fold("doc_id", 4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, with weights learned from the labelled four fifths."""
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labels = labels.where(~in_fold("doc_id", 5, 0) & F.col("label").isNotNull())
+    insults = toxicity.learn_insults(docs.join(small(labels), "doc_id"))
+    docs = toxicity.patterns(docs, insults, carry=["doc_id"])
+    docs = saved(docs.select("doc.doc_id", "patterns"), "patterns")
+    weights = toxicity.fit(docs.join(labels, "doc_id"))
+    return docs.select(
+        "doc_id",
+        in_fold("doc_id", 5, 0).alias("held_out"),
+        toxicity.score(weights).alias("score"),
+        (toxicity.score(weights) >= 0.5).cast("int").alias("predicted"),
+        "patterns",
+    )
