@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from pitwall.llm.components import saved
 from pitwall.llm.texts import code_blocks, map_texts
 
 UNKNOWN = "und"
@@ -198,7 +199,7 @@ def look_up(table, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Models of all languages in `lang`, with their rejection limits."""
     by_hash = (
-        probabilities(count_grams(labelled, text=text, lang=lang))
+        probabilities(saved(count_grams(labelled, text=text, lang=lang), "grams"))
         .groupBy("lang", "size", (F.col("gram") % HASHES).alias("hash"))
         .agg(F.log(F.avg("p")).alias("logp"), F.log(F.avg("backoff")).alias("backoff"))
         .toPandas()
