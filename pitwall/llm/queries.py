@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pitwall.llm import (
     decontamination,
     language_id,
+    licenses,
     near_duplicates,
     quality_classifier,
     quality_rules,
     sentencepiece_lattice,
     toxicity,
+    warc,
 )
 from pitwall.llm.components import saved
+from pitwall.session import new_work_dir
 
 
 PIECES = "piece_bpe_32k.model"
@@ -128,3 +131,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (toxicity.score(weights) >= 0.5).cast("int").alias("predicted"),
         "patterns",
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload size and digest of each page, read back from archives written with all pages."""
+    path = new_work_dir(spark, "archive")
+    warc.write_archive(read(spark, folder, "pages"), path)
+    return (
+        warc.read_archive(spark, path, with_data=False)
+        .where("last")
+        .select(
+            F.col("record").cast("long").alias("page_id"),
+            F.col("bytes").alias("payload_bytes"),
+            F.col("sha1").alias("payload_digest"),
+            F.col("type").alias("record_type"),
+            F.col("refers_to").cast("long").alias("refers_to"),
+            (F.col("chunk") + 1).alias("n_chunks"),
+        )
+    )
+
+
+def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of each document: places of the fixed phrases, and all labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).select(
+        "doc.doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -47,11 +47,14 @@ def map_texts(
         schema = schema.add(name, T.DataType.fromDDL(kind))
     kinds = {f.name: to_arrow_type(f.dataType) for f in schema.fields[1:]}
 
+    def column(values: object, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = compute(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(columns[x], kinds[x]) for x in kinds)],
+                [batch.column(0), *(column(columns[x], kinds[x]) for x in kinds)],
                 names=["doc", *kinds],
             )
 
