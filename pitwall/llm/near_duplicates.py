@@ -6,12 +6,13 @@ are linked; linked documents form a component, and its smallest document id is k
 1. Each text gets 128 minima of hashed shingles.  Bands of 4 whole minima are the keys for
    candidates; of every minimum only the low 2 bits are stored, packed into four longs.
 2. Texts with equal sets are one node from here on, however many copies there are.
-3. Each node is compared with one node per shared band key (the smallest); of those it
-   takes the most similar by the packed bits, corrected for chance collisions.
-4. Candidates are confirmed on the full sets of 64-bit shingle hashes.
-5. What still lies in different components under a shared key is compared pair by pair.
-   Pairs inside one component need no test, so a large group of copies costs one comparison
-   per member and not one per pair.
+3. Under each shared band key, every node is estimated against one node (the first in an
+   order of the key's own) from the packed bits, corrected for chance collisions.  The most
+   similar of all these is confirmed on the full sets of 64-bit shingle hashes.
+4. What then still lies in different components under a shared key is compared with the
+   others there, first by the packed bits and then on the full sets.  Pairs inside one
+   component need no test, so a large group of copies costs about one comparison per member
+   and not one per pair.
 
 At a similarity of 0.8, a pair shares no band key with a probability of 5 in 10^8, and the
 packed bits turn it away with about 1 in 10^6.  Both fall quickly for more similar texts.
@@ -117,15 +118,11 @@ def short_name(node: bytes | None) -> int:
     return int.from_bytes((node or b"")[:7], "big")
 
 
-def confirm(
-    pairs: DataFrame, df: DataFrame, shingle_words: int, threshold: int, text: str
-) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
+def shingle_sets(nodes: DataFrame, df: DataFrame, shingle_words: int, text: str) -> DataFrame:
+    """(node, shingles): the full shingle sets of the given nodes, taken from the texts again.
 
-    The sets are taken from the texts again, for the nodes in a pair only: a bit set of fixed
-    size tells the tasks which texts may be needed.
+    A bit set of fixed size tells the tasks which texts may be asked for.
     """
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     number = F.conv(F.hex(F.substring("node", 1, 7)), 16, 10).cast("long").alias("number")
     wanted = df.sparkSession.sparkContext.broadcast(
         bit_set(nodes.select(number), "number", FILTER_BITS)
@@ -136,27 +133,24 @@ def confirm(
         names = [set_id(s) for s in sets]
         numbers = np.array([short_name(n) for n in names], np.uint64)
         asked = in_bit_set(wanted.value, numbers, FILTER_BITS)
-        found = [(n, s.view(np.int64)) if a and n else (None, None) for n, s, a in zip(names, sets, asked)]
-        return {"node": [n for n, _ in found], "shingles": [s for _, s in found]}
+        return {
+            "node": [n if a else None for n, a in zip(names, asked)],
+            "shingles": [s.view(np.int64) if a else None for s, a in zip(sets, asked)],
+        }
 
     fields = [("node", "binary"), ("shingles", "array<long>")]
-    sets = saved(
-        map_texts(df, fields, compute, text=text, carry=[])
-        .where("node is not null")
-        .groupBy("node")
-        .agg(F.first("shingles").alias("shingles")),
-        "shingle-sets",
-    )
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - shared
-    return (
-        pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        .where(100 * shared >= threshold * union)
-        .select("a", "b")
+    found = map_texts(df, fields, compute, text=text, carry=[]).where("node is not null")
+    return saved(
+        found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets"
     )
 
 
+def similar_enough(a: str, b: str, threshold: int) -> Column:
+    """Whether two full sets have a Jaccard similarity of at least `threshold` percent."""
+    shared = F.size(F.array_intersect(a, b))
+    return (100 + threshold) * shared >= threshold * (F.size(a) + F.size(b))
+
+
 def group_texts(
     df: DataFrame, shingle_words: int, threshold: int, text: str, key: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -177,14 +171,12 @@ def group_texts(
         "nodes",
     )
     members = nodes.select("node", "bits", F.explode("bands").alias("band"))
+    first = F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node", "bits"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), first.alias("first"))
+    members = saved(members.join(shared.where("n > 1"), "band").drop("n"), "members")
+    sets = shingle_sets(members.select("node").distinct(), df, shingle_words, text)
 
-    # one comparison for each node: the most similar of the first nodes under its band keys
-    shared = (
-        members.groupBy("band")
-        .agg(F.count("*").alias("n"), F.min(F.struct("node", "bits")).alias("first"))
-        .where("n > 1")
-    )
-    members = saved(members.join(shared, "band").drop("n"), "members")
+    # one comparison for each node: the most similar among the first nodes of its band keys
     nearest = (
         members.select(
             F.col("node").alias("a"),
@@ -195,18 +187,23 @@ def group_texts(
         .groupBy("a")
         .agg(F.max_by("b", F.struct("similar", "b")).alias("b"))
     )
-    links = saved(confirm(saved(nearest, "pairs"), df, shingle_words, threshold, text), "links")
+    links = (
+        nearest.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+        .where(similar_enough("left", "right", threshold))
+        .select("a", "b")
+    )
     linked = components(links)
 
-    # what is still apart under a shared key: members outside a key's largest component
-    # against all its members in other components
-    apart = (
+    # What is still apart under a shared key: all nodes in question come together under the
+    # largest component of the key, and those outside it are compared with the others.
+    placed = (
         members.select("band", "node", "bits")
         .join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     largest = (
-        apart.groupBy("band", "component")
+        placed.groupBy("band", "component")
         .count()
         .groupBy("band")
         .agg(
@@ -215,35 +212,33 @@ def group_texts(
         )
         .where("kinds > 1")
     )
-    apart = saved(apart.join(largest, "band"), "apart")
+    apart = saved(
+        placed.join(largest, "band")
+        .select("largest", "component", "node", "bits")
+        .distinct()
+        .join(sets, "node"),
+        "apart",
+    )
     left, right = apart.alias("l"), apart.alias("r")
-    outside = F.col("l.component") != F.col("l.largest")
     once = (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
-    pairs = (
+    more = (
         left.where("component != largest")
         .join(
             right,
-            (F.col("l.band") == F.col("r.band"))
+            (F.col("l.largest") == F.col("r.largest"))
             & (F.col("l.component") != F.col("r.component"))
-            & outside
             & once
-            & (similarity("l.bits", "r.bits") >= MIN_SIMILAR),
+            & (similarity("l.bits", "r.bits") >= MIN_SIMILAR)
+            & similar_enough("l.shingles", "r.shingles", threshold),
         )
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+        .select(F.col("l.component").alias("a"), F.col("r.component").alias("b"))
         .distinct()
     )
-    more = confirm(saved(pairs, "pairs"), df, shingle_words, threshold, text)
-    known = linked.select("node", "component")
-    for end in ("a", "b"):
-        of = known.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-        more = more.join(of, end, "left").withColumn(
-            f"{end}_group", F.coalesce(f"{end}_group", end)
-        )
-    merged = components(more.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+    merged = components(more)
 
     groups = (
         nodes.select("node", "first_id")
-        .join(known, "node", "left")
+        .join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .join(
             merged.select(F.col("node").alias("component"), F.col("component").alias("merged")),
