@@ -12,7 +12,7 @@ those of its words.  Nothing is shuffled: a task needs only its own texts and th
 
 A model of the unigram kind scores its pieces by log probability.  A model of the BPE kind has
 ranks only; there the path with the fewest pieces wins, then the one with the lowest sum of
-ranks.  Characters without a piece become the bytes of their UTF-8 form, and so does the sign
+ranks.  Characters without a piece are written as the bytes of their UTF-8 form, and so is the sign
 that marks spaces where a text holds it itself.  Decoding gives back every text exactly.
 
 Null and empty texts have no pieces and decode to the empty text.  A word without spaces may
@@ -22,43 +22,62 @@ have any length.  An empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitwall.llm.shingles import GOLDEN, in_bit_set, mix
 from pitwall.llm.texts import map_texts
 
 SPACE = "▁"
-# Stands for the space sign inside a text while it is cut into words: half of a surrogate
-# pair, which no text can hold.
-LITERAL = "\ud800"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 FILTER_BITS = 22
 BLOCK_CHARS = 1 << 18
-# Steps of the BPE kind: a piece costs this much, plus its rank.
+# A piece of a BPE model costs this much, plus its rank.
 PIECE_COST = 1 << 24
-UNKNOWN_COST = float(1 << 40)
+
+
+def as_bytes(text: str) -> str:
+    """UTF-8 bytes as characters that no text can hold (halves of surrogate pairs)."""
+    return "".join(chr(0xDC00 + b) for b in text.encode("utf-8", "replace"))
 
 
 def codes_of(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
 
+def substrings(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` characters from each row on (one word per column)."""
+    rows = len(codes) - size + 1
+    value = np.full(codes[:rows].shape, size, np.uint64)
+    for offset in range(size):
+        value = value * GOLDEN + codes[offset : offset + rows] + np.uint64(1)
+    return mix(value)
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Parts of an array, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return flat[np.arange(sizes.sum()) + np.repeat(starts - before, sizes)]
+
+
 @dataclass
 class PieceTable:
-    """Pieces by hash, with their ids and costs, and the text or byte of every id."""
+    """Pieces by hash, with their ids and costs, and the bytes of every id."""
 
     longest: int
+    characters: set[str]
     hashes: np.ndarray
     ids: np.ndarray
     costs: np.ndarray
     known: np.ndarray
-    bytes_of: list[bytes]
-    byte_ids: list[int]
+    spelled: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
@@ -67,123 +86,114 @@ class PieceTable:
 
         model = SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
-        byte_ids = [i for i in every if model.is_byte(i)]
+        of_bytes = [i for i in every if model.is_byte(i)]
         special = {i for i in every if model.is_control(i) or model.is_unknown(i)}
-        pieces = {model.id_to_piece(i): i for i in every if i not in special.union(byte_ids)}
+        pieces = {model.id_to_piece(i): i for i in every if i not in special.union(of_bytes)}
         scores = np.array([model.get_score(i) for i in pieces.values()])
         by_rank = bool((scores == np.round(scores)).all())
         costs = PIECE_COST + np.arange(len(pieces), dtype=float) if by_rank else -scores
-        bytes_of = [b""] * len(every)
+        spelled = [b""] * len(every)
         for piece, i in pieces.items():
-            bytes_of[i] = piece.replace(SPACE, " ").encode()
-        for value, i in enumerate(byte_ids):
-            bytes_of[i] = bytes([value])
-        hashes = np.concatenate([substrings(codes_of(p), len(p))[:1] for p in pieces])
+            spelled[i] = piece.replace(SPACE, " ").encode()
+        for value, i in enumerate(of_bytes):
+            spelled[i] = bytes([value])
+            pieces[chr(0xDC00 + value)] = i
+        costs = np.r_[costs, np.full(len(of_bytes), costs.max() + 1)]
+        hashes = np.concatenate([substrings(codes_of(p), len(p)) for p in pieces])
         order = np.argsort(hashes)
         known = np.zeros(1 << FILTER_BITS, bool)
         known[(hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)] = True
+        sizes = np.array(list(map(len, spelled)))
         return cls(
             max(map(len, pieces)),
+            {p for p in pieces if len(p) == 1} - {SPACE} | {" "},
             hashes[order],
-            np.array(list(pieces.values()))[order],
+            np.array(list(pieces.values()), np.int32)[order],
             costs[order],
             np.packbits(known, bitorder="little"),
-            bytes_of,
-            byte_ids,
+            np.frombuffer(b"".join(spelled), np.uint8),
+            np.cumsum(sizes) - sizes,
+            sizes,
         )
 
-    def join(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of the piece with each hash, or -1."""
-        row = np.full(hashes.size, -1)
-        maybe = np.flatnonzero(in_bit_set(self.known, hashes, FILTER_BITS))
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), self.hashes.size - 1)
-        row[maybe] = np.where(self.hashes[at] == hashes[maybe], at, -1)
-        return row
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The piece ids of each word."""
-        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
-        out: list[list[int]] = [[]] * len(words)
-        at = 0
-        while at < len(order):
-            end, held = at, 0
-            while end < len(order) and (end == at or held + len(words[order[end]]) <= BLOCK_CHARS):
-                held += len(words[order[end]])
-                end += 1
-            block = order[at:end]
-            for i, ids in zip(block, self._encode_block([words[i] for i in block])):
-                out[i] = ids
-            at = end
-        return out
-
-    def _encode_block(self, words: list[str]) -> list[list[int]]:
-        """The same for words in descending order of length."""
-        sizes = np.array([len(w) for w in words])
-        starts = np.cumsum(sizes) - sizes
-        codes = codes_of("".join(words))
-        left = np.repeat(starts + sizes, sizes) - np.arange(codes.size)
-        edges = []  # by length: the piece that starts at each character
-        for size in range(1, min(self.longest, int(sizes[0])) + 1):
-            row = np.full(codes.size, -1)
-            inside = np.flatnonzero(left >= size)
-            row[inside] = self.join(substrings(codes, size)[inside])
-            edges.append(row)
-        # cost, length and piece of the best path's last edge, for each end position
-        cost = np.zeros(codes.size)
-        step = np.ones(codes.size, np.int64)
-        piece = np.full(codes.size, -1)
-        for end in range(1, int(sizes[0]) + 1):
-            first = starts[: np.searchsorted(-sizes, -end, "right")]
-            best = np.full(first.size, np.inf)
+    def join(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost (infinite without a piece) and id of the piece with each hash."""
+        cost, ids = np.full(hashes.size, np.inf), np.full(hashes.size, -1, np.int32)
+        maybe = np.flatnonzero(in_bit_set(self.known, hashes.ravel(), FILTER_BITS))
+        asked = hashes.ravel()[maybe]
+        at = np.minimum(np.searchsorted(self.hashes, asked), self.hashes.size - 1)
+        maybe, at = maybe[self.hashes[at] == asked], at[self.hashes[at] == asked]
+        cost[maybe], ids[maybe] = self.costs[at], self.ids[at]
+        return cost.reshape(hashes.shape), ids.reshape(hashes.shape)
+
+    def encode_block(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of words of similar length, one after the other, and their numbers."""
+        length, n = max(map(len, words)), len(words)
+        codes = np.ascontiguousarray(codes_of("".join(w.ljust(length) for w in words)).reshape(n, -1).T)
+        edges = [self.join(substrings(codes, k)) for k in range(1, min(self.longest, length) + 1)]
+        cost = np.zeros((length + 1, n))
+        last, piece = np.ones((length + 1, n), np.int64), np.full((length + 1, n), -1, np.int32)
+        for end in range(1, length + 1):
+            best = np.full(n, np.inf)
             for size in range(1, min(end, self.longest) + 1):
-                row = edges[size - 1][first + end - size]
-                own = np.where(row >= 0, self.costs[row], UNKNOWN_COST if size == 1 else np.inf)
-                total = own + (cost[first + end - size - 1] if end > size else 0.0)
+                own, ids = (x[end - size] for x in edges[size - 1])
+                total = cost[end - size] + own
                 better = total < best
-                best = np.where(better, total, best)
-                to = first[better] + end - 1
-                step[to], piece[to] = size, row[better]
-            cost[first + end - 1] = best
-        ids = np.where(piece >= 0, self.ids[piece], -1).tolist()
-        steps = step.tolist()
-        out = []
-        for word, start in zip(words, starts.tolist()):
-            path: list[int] = []
-            end = len(word)
-            while end:
-                i = ids[start + end - 1]
-                if i >= 0:
-                    path.append(i)
-                else:
-                    char = SPACE if word[end - 1] == LITERAL else word[end - 1]
-                    path.extend(self.byte_ids[b] for b in reversed(char.encode("utf-8", "replace")))
-                end -= steps[start + end - 1]
-            out.append(path[::-1])
-        return out
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """The piece ids of each text."""
-        cut = [
-            WORDS.findall(SPACE + t.replace(SPACE, LITERAL).replace(" ", SPACE)) if t else []
-            for t in texts
-        ]
-        words = list(set(chain.from_iterable(cut)))
-        ids = dict(zip(words, self.encode_words(words)))
-        return [list(chain.from_iterable(map(ids.__getitem__, c))) for c in cut]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of piece ids."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
-
-def substrings(codes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the `size` characters from each position (near the end: of no use)."""
-    value = np.full(codes.size, size, np.uint64)
-    for offset in range(size):
-        value[: codes.size - offset] = (
-            value[: codes.size - offset] * GOLDEN + codes[offset:] + np.uint64(1)
-        )
-    return mix(value)
+                np.copyto(best, total, where=better)
+                np.copyto(last[end], size, where=better)
+                np.copyto(piece[end], ids, where=better)
+            cost[end] = best
+        path = np.full((length + 1, n), -1, np.int32)
+        word, end = np.arange(n), np.array(list(map(len, words)))
+        while word.size:
+            path[end, word] = piece[end, word]
+            end = end - last[end, word]
+            word, end = word[end > 0], end[end > 0]
+        path = path.T
+        return path[path >= 0], (path >= 0).sum(axis=1)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the texts, one after the other, and their numbers."""
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__  # the next free number
+        cut = [np.array([*map(number.__getitem__, self.words(t))], np.int64) for t in texts]
+        ids, starts, sizes = [np.zeros(0, np.int32)], np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+        at = 0
+        for block, rows in blocks_of_words(list(number)):
+            found, n = self.encode_block(block)
+            ids.append(found)
+            starts[rows], sizes[rows] = at + np.cumsum(n) - n, n
+            at += found.size
+        words = np.concatenate([np.zeros(0, np.int64), *cut])
+        ends = np.cumsum(np.r_[0, sizes[words]])[np.cumsum([0, *map(len, cut)])]
+        return gather(np.concatenate(ids), starts[words], sizes[words]), np.diff(ends)
+
+    def words(self, text: str | None) -> list[str]:
+        """A text in parts that no piece crosses; every character in them has a piece."""
+        if not text:
+            return []
+        for unknown in set(text) - self.characters:
+            text = text.replace(unknown, as_bytes(unknown))
+        return WORDS.findall(SPACE + text.replace(" ", SPACE))
+
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """The texts of piece ids, one after the other, given the number of ids of each."""
+        data = gather(self.spelled, self.starts[ids], self.sizes[ids]).tobytes()
+        ends = np.cumsum(np.r_[0, self.sizes[ids]])[np.cumsum(np.r_[0, sizes])].tolist()
+        return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+
+
+def blocks_of_words(words: list[str]) -> Iterator[tuple[list[str], list[int]]]:
+    """Words and their positions, in blocks of similar lengths and bounded size."""
+    order = sorted(range(len(words)), key=lambda i: len(words[i]))
+    at = 0
+    while at < len(order):
+        longest = len(words[order[at]]) * 9 // 8
+        end = at + 1
+        while end < len(order) and len(words[order[end]]) <= longest and (end - at) * longest < BLOCK_CHARS:
+            end += 1
+        yield [words[i] for i in order[at:end]], order[at:end]
+        at = end
 
 
 def encode(
@@ -194,9 +204,10 @@ def encode(
 
     def compute(texts):
         table = shared.value
-        ids = table.encode(texts)
-        restored = [table.decode(i) == (t or "") for i, t in zip(ids, texts)]
-        return {"ids": ids, "restored": restored}
+        ids, sizes = table.encode(texts)
+        restored = [a == (b or "") for a, b in zip(table.decode(ids, sizes), texts)]
+        offsets = np.cumsum(np.r_[0, sizes]).astype(np.int32)
+        return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), "restored": restored}
 
     return map_texts(
         df, [("ids", "array<int>"), ("restored", "boolean")], compute, text=text, carry=carry
@@ -210,6 +221,7 @@ def decode(
     shared = df.sparkSession.sparkContext.broadcast(PieceTable.load(model_path))
 
     def compute(rows):
-        return {"text": [shared.value.decode(r or []) for r in rows]}
+        flat = np.array([i for row in rows for i in row or ()], np.int64)
+        return {"text": shared.value.decode(flat, np.array([len(row or ()) for row in rows]))}
 
     return map_texts(df, [("text", "string")], compute, text=ids, carry=carry)
