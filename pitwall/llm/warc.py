@@ -5,6 +5,8 @@ the format puts between records.  So a lost executor costs its tasks only, and a
 that Spark writes to will do.  Of records with equal payloads of at least MIN_REVISIT bytes,
 the one with the largest key holds the payload; the others are revisit records that name it.
 
+The files are gzipped as a whole.
+
 Reading streams each file.  A payload arrives as rows of (record, chunk number), each with the
 digest and length up to there, so no record is ever held as a whole; the last chunk of a record
 has those of the full payload.
@@ -76,6 +78,7 @@ def write_archive(
         records.join(repeated, ["digest", "bytes"], "left")
         .select(F.concat(header, block).alias("value"))
         .write.option("lineSep", END + END)
+        .option("compression", "gzip")
         .text(path)
     )
 
