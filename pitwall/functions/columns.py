@@ -69,12 +69,6 @@ def endpoint_param(endpoint: str | Column) -> Column:
     return out
 
 
-def endpoint_path(kind: str, param: str | Column) -> Column:
-    """Fill the endpoint template of `kind` with `param`."""
-    prefix, _, suffix = ENDPOINT_TEMPLATES[kind].partition("{}")
-    return F.concat(F.lit(prefix), _col(param).cast("string"), F.lit(suffix))
-
-
 def endpoint_pattern(kind: str) -> str:
     """SQL LIKE pattern of an endpoint family, placeholders as `%`."""
     return ENDPOINT_TEMPLATES[kind].replace("{}", "%")
@@ -109,10 +103,16 @@ def side_breakdown(breakdown: str | Column, side: str | Column) -> Column:
     )
 
 
+def utc_date(instant: Column) -> Column:
+    """Calendar date of `instant` in UTC, whatever the session time zone is."""
+    days = F.floor(F.unix_micros(instant) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def local_date(instant: Column, zone: str | Column) -> Column:
     """Calendar date of `instant` in an IANA zone; a null or empty zone means UTC."""
     z = F.coalesce(F.nullif(_col(zone), F.lit("")), F.lit("UTC"))
-    return F.to_date(F.from_utc_timestamp(instant, z))
+    return utc_date(F.from_utc_timestamp(instant, z))
 
 
 def event_is_active(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.merge import upsert
+from pitwall.functions.columns import utc_date
 
 # Width of the time buckets that split one endpoint's history.
 BUCKET_SECONDS = 3600
@@ -76,8 +76,12 @@ def changed_ids(ids: DataFrame, etags: DataFrame) -> DataFrame:
 
 
 def not_older_than_token(rows: DataFrame, etags: DataFrame) -> DataFrame:
-    """Drop responses fetched before the response whose token is stored for the endpoint."""
-    stored = etags.select("endpoint", F.col("fetched_at").alias("_token_at"))
+    """Drop responses fetched before the response whose token is stored for the endpoint.
+
+    A token without a fetch time counts as fetched when it was last updated.
+    """
+    token_at = F.coalesce("fetched_at", "updated_at").alias("_token_at")
+    stored = etags.select("endpoint", token_at)
     kept = rows.join(stored, "endpoint", "left").filter(
         F.col("_token_at").isNull() | (F.col("fetched_at") >= F.col("_token_at"))
     )
@@ -97,9 +101,38 @@ def token_checkpoint(processed: DataFrame) -> DataFrame:
     return with_token.groupBy("endpoint").agg(newest).select("endpoint", "t.etag", "t.fetched_at")
 
 
-def etag_checkpoint(stored: DataFrame, processed: DataFrame, as_of: Column) -> DataFrame:
-    """Stored tokens merged with those of the processed responses (endpoints kept)."""
-    return upsert(stored, token_checkpoint(processed), ["endpoint"], as_of).drop("_touched")
+def stale_responses(responses: DataFrame) -> DataFrame:
+    """Per endpoint and landing day, responses that landed after a newer one was applied.
+
+    `responses` has endpoint, fetched_at, landed_at and `accepted`.  The latest fetch applied
+    before a landing is found in two steps, within an hour of landing and over the hours
+    before, so that a busy endpoint is spread over many tasks.
+    """
+    landed = F.unix_micros("landed_at")
+    rows = responses.withColumns(
+        {
+            "_hour": F.floor(landed / F.lit(BUCKET_SECONDS * 1_000_000)),
+            "_us": landed,
+            "_applied": F.when(F.col("accepted"), F.col("fetched_at")),
+        }
+    )
+    before = Window.partitionBy("endpoint", "_hour").orderBy("_us").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier = Window.partitionBy("endpoint").orderBy("_hour").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    hours = rows.groupBy("endpoint", "_hour").agg(F.max("_applied").alias("_latest"))
+    hours = hours.select("endpoint", "_hour", F.max("_latest").over(earlier).alias("_carry"))
+    newest = F.greatest(F.max("_applied").over(before), F.col("_carry"))
+    behind = (F.unix_micros("newest") - F.unix_micros("fetched_at")) / 1_000_000
+    return (
+        rows.join(hours, ["endpoint", "_hour"])
+        .withColumn("newest", newest)
+        .filter(F.col("newest") > F.col("fetched_at"))
+        .groupBy("endpoint", utc_date(F.col("landed_at")).alias("landing_day"))
+        .agg(F.count(F.lit(1)).alias("n_stale"), F.max(behind).alias("max_behind_seconds"))
+    )
 
 
 # Team pages 0-49 are scanned; the scan stops at the first page empty after exclusions.

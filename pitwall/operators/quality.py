@@ -15,7 +15,7 @@ them (violations are de-duplicated, key repeats count distinct positions).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from pitwall.schemas import TABLES, Reference
 
 BLOCKING_RULES = ("required", "primary_key", "foreign_key")
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule", "column_name", "value"]
-_BLAME = ["endpoint", "fetched_at", "pos", "sub"]
+_ID = ["endpoint", "fetched_at"]
+_BLAME = [*_ID, "pos", "sub"]
 
 
 def row_key(table: str) -> Column:
@@ -73,30 +74,23 @@ def _empty_like(tagged: DataFrame) -> DataFrame:
     ).limit(0)
 
 
-def check_required(tagged: DataFrame, table: str) -> DataFrame:
+def required_rules(table: str) -> list[Column]:
     """Nulls in the table's required columns."""
-    spec = TABLES[table]
-    rules = [
-        _rule(F.col(c).isNull(), "required", c, F.lit(None)) for c in spec.required
+    return [
+        _rule(F.col(c).isNull(), "required", c, F.lit(None)) for c in TABLES[table].required
     ]
-    return _explode_rules(tagged, table, rules)
 
 
-def check_patterns(tagged: DataFrame, table: str) -> DataFrame:
+def pattern_rules(table: str) -> list[Column]:
     """Values that do not match their declared pattern; nulls pass."""
-    spec = TABLES[table]
-    rules = [
+    return [
         _rule(F.col(c).isNotNull() & ~F.col(c).rlike(p), "pattern", c, F.col(c))
-        for c, p in spec.patterns.items()
+        for c, p in TABLES[table].patterns.items()
     ]
-    return _explode_rules(tagged, table, rules)
 
 
-def check_ranges(tagged: DataFrame, table: str) -> DataFrame:
-    """Values outside their declared bounds (inclusive); nulls pass.
-
-    The ranking label lists must hold non-negative precisions; one violation per bad label.
-    """
+def range_rules(table: str) -> list[Column]:
+    """Values outside their declared bounds (inclusive); nulls pass."""
     spec = TABLES[table]
     rules = []
     for c, (lo, hi) in spec.ranges.items():
@@ -107,16 +101,29 @@ def check_ranges(tagged: DataFrame, table: str) -> DataFrame:
         if hi is not None:
             bad = bad | (v > hi)
         rules.append(_rule(v.isNotNull() & bad, "range", c, v))
-    out = _explode_rules(tagged, table, rules)
-    if table == "ranking_event_infos":
+    return rules
+
+
+ROW_RULES = {"required": required_rules, "pattern": pattern_rules, "range": range_rules}
+
+
+def check_rows(tagged: DataFrame, table: str, rules: tuple[str, ...]) -> DataFrame:
+    """Violations of the chosen row rules, all in one pass over the rows.
+
+    The ranking label lists must hold non-negative precisions: one range violation for each
+    bad label, with the label's position as `sub`.
+    """
+    chosen = [r for name in rules if name in ROW_RULES for r in ROW_RULES[name](table)]
+    out = _explode_rules(tagged, table, chosen)
+    if table == "ranking_event_infos" and "range" in rules:
         for c in ("extra_stats_info", "sort_order_info"):
             labels = tagged.select(
                 *_BLAME,
                 F.lit(table).alias("table_name"),
                 row_key(table).alias("row_key"),
-                F.explode(F.filter(c, lambda x: x["precision"] < 0)).alias("lab"),
-            ).select(
-                *_BLAME, "table_name", "row_key",
+                F.posexplode(c).alias("label_at", "lab"),
+            ).filter("lab.precision < 0").select(
+                *_BLAME[:-1], F.col("label_at").alias("sub"), "table_name", "row_key",
                 F.lit("range").alias("rule"),
                 F.lit(f"{c}.precision").alias("column_name"),
                 F.col("lab.precision").cast("string").alias("value"),
@@ -175,62 +182,92 @@ def missing_references(
     )
 
 
-def check_foreign_keys(
-    tagged: DataFrame, table: str, parent_rows: Callable[[str], DataFrame]
-) -> DataFrame:
-    """All declared references of `table`; `parent_rows(name)` gives the parent key rows."""
-    out = None
-    for ref in TABLES[table].references:
-        v = missing_references(tagged, table, ref, parent_rows(ref.parent))
-        out = v if out is None else out.unionByName(v)
-    return out if out is not None else _empty_like(tagged)
+def _key_text(columns: Sequence[str]) -> Column:
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in columns])
 
 
-def all_violations(
+def check_foreign_keys(
     tagged_by_table: Mapping[str, DataFrame],
-    parent_rows: Callable[[str], DataFrame] | None,
-    rules: tuple[str, ...] = ("required", "primary_key", "foreign_key", "pattern", "range"),
-) -> DataFrame:
-    """Union of the chosen checks over every table, each violation once."""
+    stored_rows: Callable[[str], DataFrame],
+    rejected: DataFrame,
+    keep: Callable[[DataFrame, str], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """References without a parent, and the responses rejected in the end.
+
+    A parent is a stored row, a row of the same response, or a row of a response that is not
+    rejected.  `rejected` (endpoint, fetched_at) are the responses that other rules reject.
+    Rejecting a response can leave others without parents, so this repeats until none is
+    added.  The repeated part sees only the references that no stored row answers.
+
+    `keep(rows, name)` writes an intermediate result and reads it back.
+    """
+    open_ = None
+    for table, tagged in tagged_by_table.items():
+        for ref in TABLES[table].references:
+            part = missing_references(tagged, table, ref, stored_rows(ref.parent)).withColumn(
+                "parent", F.lit(ref.parent)
+            )
+            open_ = part if open_ is None else open_.unionByName(part)
+    if open_ is None:
+        return _empty_like(next(iter(tagged_by_table.values()))), rejected
+    open_ = keep(open_, "open-references")
+    if open_.isEmpty():
+        return open_.drop("parent"), rejected
+    wanted = open_.select("parent", "value").distinct()
+    offered = None
+    for ref in {r.parent: r for t in tagged_by_table for r in TABLES[t].references}.values():
+        if ref.parent in tagged_by_table:
+            part = tagged_by_table[ref.parent].select(
+                F.lit(ref.parent).alias("parent"), _key_text(ref.parent_columns).alias("value"), *_ID
+            )
+            offered = part if offered is None else offered.unionByName(part)
+    if offered is None:
+        return open_.drop("parent"), rejected.unionByName(open_.select(*_ID)).distinct()
+    offered = keep(offered.join(wanted, ["parent", "value"], "left_semi").distinct(), "parents")
+    # A row of the same response always counts.
+    open_ = open_.join(offered, ["parent", "value", *_ID], "left_anti")
+    known = rejected.distinct().count()
+    while True:
+        accepted = offered.join(rejected, _ID, "left_anti").select("parent", "value").distinct()
+        violations = keep(open_.join(accepted, ["parent", "value"], "left_anti"), "unanswered")
+        rejected = keep(rejected.unionByName(violations.select(*_ID)).distinct(), "rejected")
+        now = rejected.count()
+        if now == known:
+            return violations.select(*_BLAME, *VIOLATION_COLUMNS), rejected
+        known = now
+
+
+def own_violations(tagged_by_table: Mapping[str, DataFrame], rules: tuple[str, ...]) -> DataFrame:
+    """Violations that a response shows by itself (all but references), each once."""
     out = None
     for table, tagged in tagged_by_table.items():
-        parts = []
-        if "required" in rules and table != "event_teams":
-            parts.append(check_required(tagged, table))
-        if "pattern" in rules:
-            parts.append(check_patterns(tagged, table))
-        if "range" in rules:
-            parts.append(check_ranges(tagged, table))
-        if "primary_key" in rules and table != "event_teams":
+        # Roster rows hold nothing but their key, which their load has checked.
+        own = tuple(r for r in rules if table != "event_teams" or r not in ("required", "primary_key"))
+        parts = [check_rows(tagged, table, own)] if set(own) & set(ROW_RULES) else []
+        if "primary_key" in own:
             parts.append(check_primary_keys(tagged, table))
-        if "foreign_key" in rules and parent_rows is not None:
-            parts.append(check_foreign_keys(tagged, table, parent_rows))
-        for p in parts:
-            out = p if out is None else out.unionByName(p)
-    return out.dropDuplicates([*_BLAME, "table_name", "rule", "column_name", "value"])
-
-
-def gate_responses(responses: DataFrame, invalid: DataFrame, violations: DataFrame) -> DataFrame:
-    """Accept or reject each response.
-
-    `responses`: (endpoint, fetched_at) of the usable responses; `invalid`: those whose body
-    is not JSON of its kind's shape.  A response is rejected when its body is invalid or a
-    blocking violation belongs to it.  Output: endpoint, fetched_at, accepted, n_violations.
-    """
-    per_response = violations.groupBy("endpoint", "fetched_at").agg(
-        F.count(F.lit(1)).alias("n_violations"),
-        F.max(F.col("rule").isin(*BLOCKING_RULES)).alias("blocked"),
-    )
-    ids = (
-        responses.select("endpoint", "fetched_at", F.lit(False).alias("bad_body"))
-        .unionByName(invalid.select("endpoint", "fetched_at", F.lit(True).alias("bad_body")))
-        .groupBy("endpoint", "fetched_at")
-        .agg(F.max("bad_body").alias("bad_body"))
-    )
-    j = ids.join(per_response, ["endpoint", "fetched_at"], "left")
-    return j.select(
-        "endpoint",
-        "fetched_at",
-        (~F.col("bad_body") & ~F.coalesce(F.col("blocked"), F.lit(False))).alias("accepted"),
-        F.coalesce(F.col("n_violations"), F.lit(0)).cast("long").alias("n_violations"),
+        for part in parts:
+            out = part if out is None else out.unionByName(part)
+    return once(out)
+
+
+def once(violations: DataFrame) -> DataFrame:
+    """Repeated copies of one response give the same violations: keep each once."""
+    return violations.dropDuplicates([*_BLAME, "table_name", "rule", "column_name", "value"])
+
+
+def gate_responses(responses: DataFrame, rejected: DataFrame, violations: DataFrame) -> DataFrame:
+    """One row per response: endpoint, fetched_at, accepted, n_violations."""
+    counts = violations.groupBy(*_ID).agg(F.count(F.lit(1)).alias("n_violations"))
+    marked = rejected.select(*_ID, F.lit(False).alias("accepted"))
+    return (
+        responses.select(*_ID)
+        .distinct()
+        .join(marked, _ID, "left")
+        .join(counts, _ID, "left")
+        .select(
+            *_ID,
+            F.coalesce("accepted", F.lit(True)).alias("accepted"),
+            F.coalesce("n_violations", F.lit(0)).cast("long").alias("n_violations"),
+        )
     )

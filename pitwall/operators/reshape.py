@@ -14,19 +14,6 @@ from pitwall.functions.columns import alliance_order, is_member, side_breakdown
 SIDES = ("red", "blue")
 
 
-def struct_fields(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Lift nested fields (`"a.b.c"`) into new columns; a null parent gives nulls."""
-    return df.withColumns({name: F.col(path) for name, path in mapping.items()})
-
-
-def unnest_struct(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
-    """Replace a struct column by one column per field (`prefix` + field name)."""
-    fields = df.schema[column].dataType.fieldNames()
-    return df.withColumns(
-        {prefix + f: F.col(column).getField(f) for f in fields}
-    ).drop(column)
-
-
 def unpivot_sides(elements: DataFrame) -> DataFrame:
     """Turn each match element `e` into a red row and a blue row, even when a side is null.
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import event_is_active, local_date
+from pitwall.functions.columns import event_is_active, local_date, utc_date
 
 # First season with recorded events; 2021 had no in-person season and is skipped.
 FIRST_SEASON = 1992
@@ -52,7 +52,7 @@ def event_activity(events: DataFrame, as_of: Column) -> DataFrame:
 def event_scopes(events: DataFrame, as_of: Column) -> DataFrame:
     """One row per (key, scope) membership of stored events."""
     act = event_activity(events, as_of)
-    this_year = F.col("year") == F.year(as_of)
+    this_year = F.col("year") == F.year(utc_date(as_of))
     scopes = F.array_compact(
         F.array(
             F.when(~F.col("active"), F.lit(SyncType.FULL.value)),
@@ -74,22 +74,6 @@ def scoped_event_keys(events: DataFrame, as_of: Column, sync_type: SyncType) ->
 
 def in_season_scope(year: Column, as_of: Column, sync_type: SyncType) -> Column:
     """Season filter: FULL covers 1992 to the `as_of` year, others that year; never 2021."""
-    last = F.year(as_of)
+    last = F.year(utc_date(as_of))
     first = F.lit(FIRST_SEASON) if sync_type == SyncType.FULL else last
     return year.between(first, last) & ~year.isin(*SKIPPED_SEASONS)
-
-
-def season_scope(spark: SparkSession, as_of: Column, sync_type: SyncType) -> DataFrame:
-    """The seasons (`year`) a sync of this type refreshes."""
-    years = spark.range(FIRST_SEASON, 2200).select(F.col("id").cast("int").alias("year"))
-    return years.filter(in_season_scope(F.col("year"), as_of, sync_type))
-
-
-def events_by_start_date(events: DataFrame) -> DataFrame:
-    """Events ordered by start date, ties by key, with a 1-based `position`.
-
-    The ordering window is global; it is meant for the scoped event list, which holds one
-    row per event.
-    """
-    w = Window.orderBy("start_date", "key")
-    return events.select("key", "start_date", F.row_number().over(w).alias("position"))

@@ -138,14 +138,63 @@ def join_ranking_labels(standings: DataFrame, infos: DataFrame) -> DataFrame:
     `standings` has event_key, team_key, sort_orders; `infos` has event_key,
     sort_order_info.  The label is null when the label list is shorter.
     """
-    vals = standings.select(
-        "event_key", "team_key", F.posexplode("sort_orders").alias("pos", "value")
+    return _labelled(standings, infos, "sort_orders", "sort_order_info").drop("precision")
+
+
+def join_extra_stats_labels(standings: DataFrame, infos: DataFrame) -> DataFrame:
+    """The same for `extra_stats` and `extra_stats_info`, with each label's precision."""
+    return _labelled(standings, infos, "extra_stats", "extra_stats_info")
+
+
+def _labelled(standings: DataFrame, infos: DataFrame, values: str, labels: str) -> DataFrame:
+    pairs = standings.join(infos.select("event_key", labels), "event_key", "left").select(
+        "event_key", "team_key", labels, F.posexplode(values).alias("pos", "value")
     )
-    labels = infos.select(
-        "event_key", F.posexplode("sort_order_info").alias("pos", "lab")
-    ).select("event_key", "pos", F.col("lab.name").alias("label"))
-    return vals.join(labels, ["event_key", "pos"], "left").select(
-        "event_key", "team_key", F.col("pos").cast("int").alias("pos"), "value", "label"
+    label = F.get(labels, F.col("pos"))
+    return pairs.select(
+        "event_key", "team_key", F.col("pos").cast("int").alias("pos"), "value",
+        label["name"].alias("label"), label["precision"].alias("precision"),
+    )
+
+
+def team_event_history(
+    event_teams: DataFrame,
+    events: DataFrame,
+    rankings: DataFrame,
+    alliances: DataFrame,
+    picks: DataFrame,
+) -> DataFrame:
+    """Each roster entry with its event, rank, record and playoff alliance.
+
+    A picked team is the captain or a pick of the alliance where it was picked first; a team
+    that was only called in is a backup of the first such alliance by name.
+    """
+    pair = ["event_key", "team_key"]
+    picked = picks.groupBy(*pair).agg(F.min(F.struct("pick_order", "alliance_name")).alias("pick"))
+    called = (
+        alliances.filter(F.col("backup_in").isNotNull())
+        .groupBy("event_key", F.col("backup_in").alias("team_key"))
+        .agg(F.min("name").alias("backup_of"))
+    )
+    record = rankings.select(*pair, "rank", "wins", "losses", "ties").dropDuplicates(pair)
+    about = events.select(F.col("key").alias("event_key"), F.col("name").alias("event_name"), "start_date")
+    role = (
+        F.when(F.col("pick.pick_order") == 1, "captain")
+        .when(F.col("pick").isNotNull(), "pick")
+        .when(F.col("backup_of").isNotNull(), "backup")
+    )
+    return (
+        event_teams.select(*pair)
+        .join(about, "event_key", "left")
+        .join(record, pair, "left")
+        .join(picked, pair, "left")
+        .join(called, pair, "left")
+        .select(
+            "team_key", "event_key", "event_name", "start_date", "rank", "wins", "losses", "ties",
+            F.coalesce("pick.alliance_name", "backup_of").alias("alliance_name"),
+            role.alias("alliance_role"),
+            "pick.pick_order",
+        )
     )
 
 

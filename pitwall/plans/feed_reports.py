@@ -30,6 +30,9 @@ from pitwall.operators.merge import newest_per_key
 from pitwall.operators import normalize as N
 from pitwall.operators.reshape import with_side_breakdown
 from pitwall.operators.stats import load_counts as _load_counts
+from pitwall.operators.views import (
+    join_extra_stats_labels as _join_extra_stats_labels,
+)
 from pitwall.operators.views import (
     join_ranking_labels as _join_ranking_labels,
 )
@@ -358,24 +361,25 @@ def semi_known_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each usable match response yields for matches, sides and slots."""
-    usable = _usable(spark, data_dir, "matches")
-    ids = usable.select(*_ID).distinct()
-    tagged = {t: N.NORMALIZERS[t](usable)
-              for t in ("matches", "match_alliances", "match_alliance_teams")}
-    return _load_counts(ids, tagged)
+    return _load_counts(_usable(spark, data_dir, "matches"))
 
 
 def join_ranking_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing values paired with their labels from the newest usable response per event."""
     usable = _usable(spark, data_dir, "rankings")
-    newest = usable.groupBy("endpoint").agg(F.max("fetched_at").alias("fetched_at"))
-    latest = usable.join(newest, _ID, "left_semi").dropDuplicates(_ID)
-    standings = scan_envelope_details(latest).select(
-        F.col("param").alias("event_key"),
-        F.col("e.team_key").alias("team_key"),
-        F.col("e.sort_orders").alias("sort_orders"),
-    )
-    infos = scan_envelope_header(latest).select(
-        F.col("param").alias("event_key"), "sort_order_info"
+    newest = usable.groupBy("endpoint").agg(
+        F.max_by(F.struct("param", "doc"), "fetched_at").alias("r")
     )
+    latest = newest.select("r.param", "r.doc", "endpoint")
+    standings = latest.select(
+        F.col("param").alias("event_key"), F.explode("doc.rankings").alias("e")
+    ).select("event_key", "e.team_key", "e.sort_orders")
+    infos = latest.select(F.col("param").alias("event_key"), "doc.sort_order_info")
     return _join_ranking_labels(standings, infos)
+
+
+def join_extra_stats_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additional values of each standing with their names and numbers of decimals."""
+    return _join_extra_stats_labels(
+        normalize_rankings(spark, data_dir), normalize_ranking_event_infos(spark, data_dir)
+    )

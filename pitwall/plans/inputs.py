@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitwall.operators.scope import as_of_column
-from pitwall.schemas import TABLES
+from pitwall.schemas import RESPONSES_DDL, TABLES
 from pitwall.sources.feed import read_responses
 from pitwall.sources.tables import read_parquet
 
@@ -29,3 +29,8 @@ def stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(
         spark, f"{data_dir.rstrip('/')}/{spec.folder}.parquet", spec.stored_schema
     )
+
+
+def read_responses_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Responses as a stream over the Parquet files of a landing folder."""
+    return spark.readStream.schema(RESPONSES_DDL).parquet(landing)

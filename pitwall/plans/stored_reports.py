@@ -167,3 +167,11 @@ def join_alliance_members(spark: SparkSession, data_dir: str) -> DataFrame:
         stored(spark, data_dir, "events"),
         stored(spark, data_dir, "teams"),
     )
+
+
+def team_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events each team attended, with its rank, record and alliance role."""
+    return V.team_event_history(
+        *(stored(spark, data_dir, t)
+          for t in ("event_teams", "events", "rankings", "alliances", "alliance_teams"))
+    )

@@ -24,33 +24,33 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import changes as C
 from pitwall.operators import normalize as N
-from pitwall.operators import quality as Q
 from pitwall.operators import scope as S
 from pitwall.operators.merge import newest_per_key
+from pitwall.operators.quality import BLOCKING_RULES, VIOLATION_COLUMNS
 from pitwall.operators.views import semi_event_roster, semi_known_teams, semi_scoped_events
-from pitwall.plans.checks import ROSTERED
+from pitwall.plans.checks import ROSTERED, Keeper, RejectedResponse, all_violations
 from pitwall.plans.inputs import DEFAULT_AS_OF, responses
-from pitwall.functions.columns import season_of
 from pitwall.schemas import KIND_TABLES, TABLES
 from pitwall.session import new_work_dir
 from pitwall.sources.feed import parse_bodies, responses_of_kind
-from pitwall.sources.tables import Warehouse, import_tables
+from pitwall.sources.tables import (
+    Warehouse,
+    import_tables,
+    part_of,
+    path_exists,
+    remove_own_folder,
+)
 
 STEPS_ALL = ("teams", "events", "event_teams", "matches", "rankings", "alliances")
 STEPS_EVENTS = ("event_teams", "matches", "rankings", "alliances")
 _ID = ["endpoint", "fetched_at"]
 
 
-class RejectedResponse(RuntimeError):
-    """Raised in `fail` mode when a response does not pass the checks."""
-
-
 @dataclass
 class SyncRun:
     """One run of a sync job against a warehouse."""
@@ -65,28 +65,15 @@ class SyncRun:
     skip_stale: bool = False
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     touched: dict[str, int] = field(default_factory=dict)
-    _kept: list[DataFrame] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.folder = f"{self.warehouse.root}/_runs/{self.run_id}"
+        self.keep = Keeper(self.spark, self.folder)
 
     @property
     def as_of_col(self) -> Column:
         return S.as_of_column(self.as_of)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist an intermediate result reused by several writes of this step."""
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
-
-    def _write_back(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result to the run folder and read it back.
-
-        This cuts the lineage: later plans start from a file scan, a lost executor does not
-        recompute the parse, and planning stays cheap however long the step's plan grows.
-        """
-        path = f"{self.warehouse.root}/_runs/{self.run_id}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
     # --- scope ------------------------------------------------------------------------------
 
     def _in_scope(self, kind: str, ok: DataFrame) -> DataFrame:
@@ -107,21 +94,13 @@ class SyncRun:
         if self.skip_stale:
             ok = C.not_older_than_token(ok, self.warehouse.read("etags"))
         scoped = self._in_scope(kind, ok)
-        changed = self._write_back(
-            C.changed_ids(C.response_ids(scoped), self.warehouse.read("etags")),
-            f"{kind}/changed",
+        changed = self.keep(
+            C.changed_ids(C.response_ids(scoped), self.warehouse.read("etags")), f"{kind}-changed"
         )
         if changed.isEmpty():
             return
-        batch = self._keep(
-            parse_bodies(C.keep_responses(scoped, changed), kind)
-        )
-        try:
-            self._apply(kind, batch, changed)
-        finally:
-            for df in self._kept:
-                df.unpersist()
-            self._kept.clear()
+        parsed = parse_bodies(C.keep_responses(scoped, changed), kind)
+        self._apply(kind, self.keep(parsed.drop("body", "status"), f"{kind}-documents"), changed)
 
     def _tagged(self, kind: str, usable: DataFrame) -> dict[str, DataFrame]:
         out = {}
@@ -131,48 +110,29 @@ class SyncRun:
                 tagged = semi_event_roster(tagged, self.warehouse.read("event_teams"))
             if table == "event_teams":
                 tagged = semi_known_teams(tagged, self.warehouse.read("teams"))
-            out[table] = self._write_back(tagged, f"{kind}/{table}")
+            out[table] = self.keep(tagged, table)
         return out
 
-    def _parents(self, tagged: dict[str, DataFrame]):
-        def parents(table: str) -> DataFrame:
-            cols = list(TABLES[table].key)
-            rows = self.warehouse.read(table).select(*cols)
-            if table in tagged:
-                rows = rows.unionByName(tagged[table].select(*cols))
-            return rows
-
-        return parents
-
-    def _seasons(self, updates: dict[str, DataFrame]) -> dict[str, list[int]]:
-        """Seasons each table's rows touch, gathered in one small job."""
-        parts = [
-            df.select(F.lit(t).alias("t"), season_of(TABLES[t].season_from).alias("s"))
-            for t, df in updates.items()
-            if TABLES[t].season_from
-        ]
-        found: dict[str, list[int]] = {t: [] for t in updates}
-        if parts:
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            for r in union.distinct().collect():
-                found[r["t"]].append(r["s"])
+    def _parts(self, updates: dict[str, DataFrame]) -> dict[str, list[str]]:
+        """The parts of each table that its rows touch, gathered in one small job."""
+        touched = None
+        for table, rows in updates.items():
+            part = part_of(TABLES[table], self.warehouse.buckets).alias("part")
+            own = rows.select(F.lit(table).alias("table"), part)
+            touched = own if touched is None else touched.unionByName(own)
+        found: dict[str, list[str]] = {t: [] for t in updates}
+        for row in touched.distinct().collect():
+            found[row["table"]].append(row["part"])
         return found
 
     def _apply(self, kind: str, batch: DataFrame, changed: DataFrame) -> None:
-        usable = batch.filter("is_valid")
-        invalid = batch.filter(~F.col("is_valid")).select(*_ID)
-        tagged = self._tagged(kind, usable)
-        violations = self._write_back(
-            Q.all_violations(tagged, self._parents(tagged)), f"{kind}/violations"
-        )
-        blocked = violations.filter(F.col("rule").isin(*Q.BLOCKING_RULES)).select(*_ID)
-        rejected = self._write_back(invalid.unionByName(blocked).distinct(), f"{kind}/rejected")
+        tagged = self._tagged(kind, batch.filter("is_valid"))
+        invalid = batch.filter(~F.col("is_valid")).select(*_ID).distinct()
+        violations, rejected = all_violations(tagged, invalid, self.warehouse.read, self.keep)
         if self.mode == "fail" and not rejected.isEmpty():
             first = rejected.orderBy(*_ID).first()
             raise RejectedResponse(f"response rejected: {first['endpoint']} {first['fetched_at']}")
-        self._quarantine(kind, rejected, violations)
+        self._quarantine(kind, rejected, invalid, violations)
         updates = {
             table: N.table_rows(
                 newest_per_key(rows.join(rejected, _ID, "left_anti"), TABLES[table].key),
@@ -180,28 +140,41 @@ class SyncRun:
             )
             for table, rows in tagged.items()
         }
-        # Seasons of all candidate rows (a superset of the accepted ones), in one job.
-        seasons = self._seasons(tagged)
+        parts = self._parts(tagged)
         for table, rows in updates.items():
             touched = self.warehouse.merge(
                 table, rows, self.as_of_col, insert_only=(table == "event_teams"),
-                seasons=seasons[table],
+                parts=parts[table],
             )
             self.touched[table] = self.touched.get(table, 0) + touched
         processed = changed.join(rejected, _ID, "left_anti")
         touched = self.warehouse.merge("etags", C.token_checkpoint(processed), self.as_of_col)
         self.touched["etags"] = self.touched.get("etags", 0) + touched
 
-    def _quarantine(self, kind: str, rejected: DataFrame, violations: DataFrame) -> None:
-        """Keep rejected responses with their violations (one row per violation, or one
-        row with null violation columns for a body that does not parse)."""
-        path = f"{self.warehouse.root}/_quarantine/{self.run_id}/{kind}"
-        rejected.join(violations, _ID, "left").write.mode("overwrite").parquet(path)
+    def _quarantine(
+        self, kind: str, rejected: DataFrame, invalid: DataFrame, violations: DataFrame
+    ) -> None:
+        """Keep the rejected responses with the violations that reject them.
+
+        A body that does not parse is one violation of rule `invalid_json`.
+        """
+        blocking = violations.filter(F.col("rule").isin(*BLOCKING_RULES))
+        unreadable = invalid.withColumn("rule", F.lit("invalid_json"))
+        found = blocking.select(*_ID, "pos", "sub", *VIOLATION_COLUMNS).unionByName(
+            unreadable, allowMissingColumns=True
+        )
+        found.join(rejected, _ID, "left_semi").write.parquet(
+            f"{self.warehouse.root}/_quarantine/{self.run_id}/{kind}"
+        )
 
     # --- whole jobs -------------------------------------------------------------------------
 
     def run(self, steps: Sequence[str]) -> DataFrame:
-        """Run the steps in order; one summary row per table written."""
+        """Run the steps in order; one summary row per table written.
+
+        After success, the run's intermediate results and the table parts it has replaced
+        are deleted.
+        """
         written: list[str] = []
         for kind in steps:
             self.step(kind)
@@ -209,6 +182,8 @@ class SyncRun:
         rows = []
         for table in dict.fromkeys(t for t in TABLES if t in written):
             rows.append((table, self.warehouse.count(table), self.touched.get(table, 0)))
+        self.warehouse.remove_replaced()
+        remove_own_folder(self.spark, self.folder)
         return self.spark.createDataFrame(
             rows, "table_name STRING, rows_after BIGINT, rows_touched BIGINT"
         )
@@ -261,10 +236,16 @@ def tables_read(steps: Sequence[str]) -> list[str]:
     return [t for t in TABLES if t in needed]
 
 
-def _job(spark: SparkSession, data_dir: str, sync_type: S.SyncType, steps: Sequence[str],
-         as_of: str | None) -> DataFrame:
+def _imported(spark: SparkSession, data_dir: str, steps: Sequence[str]) -> Warehouse:
+    """A new warehouse with the stored tables of a data folder that the steps read."""
     warehouse = Warehouse(spark, new_work_dir(spark, "sync"))
     import_tables(spark, data_dir, warehouse, tables_read(steps))
+    return warehouse
+
+
+def _job(spark: SparkSession, data_dir: str, sync_type: S.SyncType, steps: Sequence[str],
+         as_of: str | None) -> DataFrame:
+    warehouse = _imported(spark, data_dir, steps)
     return run_sync(spark, responses(spark, data_dir), warehouse, as_of or DEFAULT_AS_OF,
                     sync_type, steps)
 
@@ -274,6 +255,36 @@ def full_sync(spark: SparkSession, data_dir: str, as_of: str | None = None) -> D
     return _job(spark, data_dir, S.SyncType.FULL, STEPS_ALL, as_of)
 
 
+def quarantine_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Run a backfill and list the responses it rejected with the violations that did it."""
+    warehouse = _imported(spark, data_dir, STEPS_ALL)
+    run_sync(spark, responses(spark, data_dir), warehouse, as_of or DEFAULT_AS_OF,
+             S.SyncType.FULL, STEPS_ALL)
+    return quarantined(warehouse)
+
+
+def quarantined(warehouse: Warehouse) -> DataFrame:
+    """Rejected responses of all runs over a warehouse, read back from its quarantine.
+
+    One row per response, however many runs rejected it.  In `violations`, `row_key` is the
+    primary key of the row alone.
+    """
+    schema = ", ".join(["endpoint string", "fetched_at timestamp", "pos int", "sub int",
+                        *(f"{c} string" for c in VIOLATION_COLUMNS)])
+    folder = f"{warehouse.root}/_quarantine"
+    rows = warehouse.spark.createDataFrame([], schema)
+    if path_exists(warehouse.spark, folder):
+        rows = warehouse.spark.read.schema(schema).parquet(f"{folder}/*/*")
+    request = F.length(F.concat_ws("|", "endpoint", F.col("fetched_at").cast("string"))) + 2
+    own_key = F.substring("row_key", request, F.length("row_key"))
+    violation = F.struct("table_name", own_key.alias("row_key"), "rule", "column_name", "value")
+    return rows.distinct().groupBy(*_ID).agg(
+        F.count(F.lit(1)).alias("n_violations"),
+        F.sort_array(F.collect_set("rule")).alias("rules"),
+        F.collect_list(violation).alias("violations"),
+    )
+
+
 def year_sync(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """This season's refresh: every step with YEAR scope, teams included."""
     return _job(spark, data_dir, S.SyncType.YEAR, STEPS_ALL, as_of)

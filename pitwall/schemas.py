@@ -414,6 +414,3 @@ KIND_TABLES = {
     "rankings": ("ranking_event_infos", "rankings"),
     "alliances": ("alliances", "alliance_teams"),
 }
-
-# Label precision inside the ranking label lists must be non-negative.
-LABEL_PRECISION_MIN = 0

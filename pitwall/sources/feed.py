@@ -73,14 +73,16 @@ def parse_bodies(df: DataFrame, kind: str) -> DataFrame:
     Adds `doc` (the parsed value; null for a JSON `null`) and `is_valid` (false when the text
     is not JSON of the kind's shape: truncated, an object where an array belongs, ...).
     The body is wrapped as `{"v": <body>}` so a top-level `null` is told apart from a
-    document that fails to parse.
+    document that fails to parse.  The parser stops at the end of the first document, whatever
+    text follows; so the body must also count as one element of an array.
     """
     schema = f"v {PAYLOAD_TYPES[kind]}, _corrupt STRING"
     wrapped = F.concat(F.lit('{"v":'), F.col("body"), F.lit("}"))
     parsed = F.from_json(
         wrapped, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
     )
-    valid = F.col("body").isNotNull() & F.col("_parsed._corrupt").isNull()
+    elements = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
+    valid = F.coalesce(elements == 2, F.lit(False)) & F.col("_parsed._corrupt").isNull()
     if PAYLOAD_TYPES[kind] == "ARRAY<STRING>":
         # A string field accepts any JSON value as text; a list of keys must hold strings.
         shape = F.schema_of_variant(F.try_parse_json(F.col("body")))
@@ -100,13 +102,3 @@ def parsed_responses(responses: DataFrame, kind: str) -> DataFrame:
 def usable_responses(responses: DataFrame, kind: str) -> DataFrame:
     """Status-200 fetches of one kind whose body is valid JSON of the kind's shape."""
     return parsed_responses(responses, kind).filter("is_valid").drop("is_valid")
-
-
-def invalid_responses(responses: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Status-200 fetches whose body is not JSON of its kind's shape: (endpoint, fetched_at)."""
-    out = None
-    for kind in kinds:
-        bad = parsed_responses(responses, kind).filter(~F.col("is_valid"))
-        bad = bad.select("endpoint", "fetched_at", "etag", "param", F.lit(kind).alias("kind"))
-        out = bad if out is None else out.unionByName(bad)
-    return out

@@ -1,30 +1,31 @@
 """Stored entity tables as Parquet folders, and keyed writes into them.
 
-Layout: one folder per table under a warehouse root.  Event-scoped tables are partitioned by
-`season` (the first four characters of the event or match key), so a refresh of one season
-rewrites only that season's folder and a season filter prunes whole partitions.
-
-Writes never overwrite files that the same job reads: the merged partitions go to a staging
-folder first and are then swapped in with dynamic partition overwrite.  The commit is not
-crash-atomic, so tables are written parents first and change tokens last; replaying the
-same responses converges to the same tables.
+Event-scoped tables are kept in parts: one per season and bucket of event keys, so a refresh
+of a few events reads and rewrites only their parts.  Other tables are one part.
+
+Each write goes to a folder of its own.  A small numbered file then names the folder of every
+part; readers take the file with the highest number.  A write that stops early leaves no such
+file, so the table stays as it was, and untouched parts keep their files.  Two writers that
+start from the same version cannot both finish: the second one fails.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from pitwall.functions.columns import season_of
 from pitwall.operators.merge import insert_if_absent, upsert
 from pitwall.schemas import TABLES, TableSpec
 
-SEASON = "season"
+PART = "part"
+# Parts per season.  A part should hold about one file's worth of rows: raise it with the data.
+BUCKETS = 4
 
 
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -50,73 +51,95 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, ascending; none if it does not exist."""
+    fs, p = _hadoop_fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (a staging folder); never called on inputs."""
+    """Delete a folder this process created in the same run; never called on inputs."""
     fs, p = _hadoop_fs(spark, path)
     fs.delete(p, True)
 
 
+def part_of(spec: TableSpec, buckets: int = BUCKETS) -> Column:
+    """The part a row belongs to.  A key that names no season goes to season 0."""
+    if not spec.season_from:
+        return F.lit("all")
+    event = F.substring_index(spec.season_from, "_", 1)
+    season = F.coalesce(season_of(spec.season_from), F.lit(0))
+    return F.concat_ws("-", season, F.pmod(F.xxhash64(event), F.lit(buckets)))
+
+
 class Warehouse:
     """The stored tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._made: dict[str, set[str]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{TABLES[table].folder}"
 
-    def read(self, table: str) -> DataFrame:
-        """The stored rows of `table` (columns plus audit stamps); absent reads as empty."""
-        spec = TABLES[table]
-        schema = spec.stored_schema
-        if spec.season_from:
-            schema = schema.add(SEASON, IntegerType())
-        df = read_parquet(self.spark, self.path(table), schema)
-        return df.drop(SEASON)
-
-    def read_seasons(self, table: str, seasons: Sequence[int]) -> DataFrame:
-        """Stored rows of the given seasons only (partition pruning)."""
-        spec = TABLES[table]
-        schema = spec.stored_schema.add(SEASON, IntegerType())
-        df = read_parquet(self.spark, self.path(table), schema)
-        return df.filter(F.col(SEASON).isin(list(seasons))).drop(SEASON)
+    def _current(self, table: str) -> tuple[int, dict[str, str]]:
+        """Number of the newest version (0: none) and the folder of each of its parts."""
+        names = [n for n in names_in(self.spark, f"{self.path(table)}/_versions") if n.isdigit()]
+        if not names:
+            return 0, {}
+        fs, p = _hadoop_fs(self.spark, f"{self.path(table)}/_versions/{names[-1]}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8"
+            )
+        finally:
+            stream.close()
+        return int(names[-1]), json.loads(text)
+
+    def _switch(self, table: str, version: int, parts: dict[str, str]) -> None:
+        """Make `parts` the version after `version`, in one rename."""
+        folder = f"{self.path(table)}/_versions"
+        fs, written = _hadoop_fs(self.spark, f"{folder}/_{uuid.uuid4().hex}")
+        stream = fs.create(written, False)
+        stream.write(json.dumps(parts).encode())
+        stream.close()
+        _, target = _hadoop_fs(self.spark, f"{folder}/{version + 1:012d}")
+        if fs.exists(target) or not fs.rename(written, target):
+            raise RuntimeError(f"{table} was written by someone else at the same time")
+
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """Stored rows of a table (columns plus audit stamps), or of some of its parts only.
+
+        An absent table reads as empty.
+        """
+        schema = TABLES[table].stored_schema
+        _, folders = self._current(table)
+        chosen = [f for part, f in folders.items() if parts is None or part in parts]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
-    def _write(
-        self, spec: TableSpec, df: DataFrame, path: str, dynamic: bool, spread: bool = True
-    ) -> None:
-        writer = df.write.mode("overwrite")
-        if spec.season_from and not spread:
-            df = df.withColumn(SEASON, season_of(spec.season_from))
-            writer = df.write.mode("overwrite").partitionBy(SEASON)
-        elif spec.season_from:
-            # Range partitioning on (season, key) keeps a large season spread over many
-            # tasks while each task writes few, key-sorted files.
-            key = list(spec.key)
-            df = (
-                df.withColumn(SEASON, season_of(spec.season_from))
-                .repartitionByRange(F.col(SEASON), *[F.col(k) for k in key])
-                .sortWithinPartitions(SEASON, *key)
-            )
-            writer = df.write.mode("overwrite").partitionBy(SEASON)
-            if dynamic:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+    def _write(self, table: str, df: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder; the folder of each part."""
+        folder = f"{self.path(table)}/{uuid.uuid4().hex}"
+        part = part_of(TABLES[table], self.buckets)
+        df = df.withColumn(PART, part).hint("rebalance", F.col(PART))
+        df.write.partitionBy(PART).parquet(folder)
+        self._made.setdefault(table, set()).add(folder)
+        found = [n for n in names_in(self.spark, folder) if n.startswith(f"{PART}=")]
+        return {n.partition("=")[2]: f"{folder}/{n}" for n in found}
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Write all rows of a table (used to import stored tables).
-
-        Each input task writes its own season folders; there is no shuffle.
-        """
-        spec = TABLES[table]
-        cols = [F.col(c) for c in spec.stored_schema.fieldNames()]
-        self._write(spec, df.select(*cols), self.path(table), dynamic=False, spread=False)
-
-    def _staging(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+        """Make `df` all rows of a table."""
+        version, _ = self._current(table)
+        columns = TABLES[table].stored_schema.fieldNames()
+        self._switch(table, version, self._write(table, df.select(*[F.col(c) for c in columns])))
 
     def merge(
         self,
@@ -124,51 +147,48 @@ class Warehouse:
         updates: DataFrame,
         as_of: Column,
         insert_only: bool = False,
-        seasons: Sequence[int] | None = None,
+        parts: Sequence[str] | None = None,
     ) -> int:
         """Upsert (or insert-if-absent) `updates` into `table`; return the keys written.
 
-        Only the seasons present in `updates` are read and rewritten (`seasons` may give
-        them when the caller already knows them).  Nothing is rewritten when no key is
-        inserted or overwritten.  The merged rows are staged first, so the job never
-        overwrites files it reads.
+        Only the parts that `updates` touch are read and written (`parts` may name them when
+        the caller already knows them).  If no key is inserted or overwritten, the table keeps
+        its version.
         """
         spec = TABLES[table]
         key = list(spec.key)
         updates = updates.select(*[c for c in spec.columns if c in updates.columns])
-        if spec.season_from:
-            if seasons is None:
-                seasons = [
-                    r[0]
-                    for r in updates.select(season_of(spec.season_from).alias("s"))
-                    .distinct()
-                    .collect()
-                ]
-            if not seasons:
-                return 0
-            target = self.read_seasons(table, seasons)
-        else:
-            if updates.isEmpty():
-                return 0
-            target = self.read(table)
+        if parts is None:
+            touched = updates.select(part_of(spec, self.buckets).alias(PART)).distinct()
+            parts = [row[0] for row in touched.collect()]
+        if not parts:
+            return 0
+        version, folders = self._current(table)
+        target = self.read(table, parts)
         if insert_only:
             merged = insert_if_absent(target, updates, key, as_of)
         else:
             merged = upsert(target, updates, key, as_of)
-        staging = self._staging()
-        cols = spec.stored_schema.fieldNames()
-        # The count of written keys rides along with the staging write (no extra job).
+        # The count of written keys rides along with the write (no extra job).
         written = Observation(f"merge_{table}")
-        staged = merged.select(*cols, "_touched").observe(
-            written, F.sum(F.col("_touched").cast("long")).alias("touched")
-        )
-        staged.write.mode("overwrite").parquet(staging)
-        touched = int(written.get["touched"] or 0)
-        if touched:
-            back = self.spark.read.parquet(staging).select(*cols)
-            self._write(spec, back, self.path(table), dynamic=True)
-        remove_own_folder(self.spark, staging)
-        return touched
+        merged = merged.observe(written, F.sum(F.col("_touched").cast("long")).alias("touched"))
+        new = self._write(table, merged.select(*spec.stored_schema.fieldNames()))
+        touched_keys = int(written.get["touched"] or 0)
+        if touched_keys:
+            self._switch(table, version, folders | new)
+        return touched_keys
+
+    def remove_replaced(self) -> None:
+        """Delete folders that this object has written and no current version uses.
+
+        Call it at the end of a run: rows read before a write come from the older folders.
+        """
+        for table, made in self._made.items():
+            _, folders = self._current(table)
+            used = {folder.rpartition("/")[0] for folder in folders.values()}
+            for folder in made - used:
+                remove_own_folder(self.spark, folder)
+            made &= used
 
 
 def import_tables(

@@ -1,70 +1,84 @@
 """Live refresh as a Structured Streaming job.
 
-Responses are read as they land (a folder of Parquet files, oldest first) and each
-micro-batch is applied with `foreachBatch` as a live sync whose evaluation instant is the
-batch's latest landing time.  Progress is kept in the stream's checkpoint; the only other
-state is the stored tables and their change tokens, so no state store or watermark is
-needed.
-
-A response that lands after a newer one of the same endpoint was applied is ignored
-(its fetch time is older than the stored token's).  Replaying a micro-batch after a failure
-gives the same tables: unchanged responses are skipped and the rest are upserted with the
-same values and the same instant.
+Responses are read as they land, and `foreachBatch` applies them as live syncs: one for each
+UTC day on which rows of the batch landed, days ascending, with the day's latest landing time
+as the instant that decides which events are live.  The result does not depend on how the rows
+of a day are cut into files.  Progress is kept in the stream's checkpoint; the only other state
+is the stored tables and their change tokens, so no state store or watermark is needed.
+
+A response that was fetched before the one whose token is stored for its endpoint is ignored.
+Replaying a batch after a failure gives the same tables: responses that were applied are
+skipped as unchanged, and the others are applied with the same values at the same instant.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import event_is_active, utc_date
 from pitwall.operators import scope as S
+from pitwall.plans.inputs import read_responses_stream
 from pitwall.plans.sync import STEPS_EVENTS, run_sync
-from pitwall.schemas import RESPONSES_DDL
-from pitwall.sources.tables import Warehouse
+from pitwall.schemas import KIND_TABLES, TABLES
+from pitwall.session import new_work_dir
+from pitwall.sources.tables import Warehouse, import_tables
 
 LIVE_INTERVAL = "7 minutes"
+LIVE_TABLES = [t for kind in STEPS_EVENTS for t in KIND_TABLES[kind]] + ["etags"]
+
+
+def live_days(batch: DataFrame, events: DataFrame) -> list[tuple[dt.date, str]]:
+    """Landing days of a batch on which some event is live, ascending, each with its instant.
+
+    The instant is the day's latest landing time, as text in UTC.  A live sync never changes
+    the events, so all days are judged in one job.
+    """
+    days = batch.groupBy(utc_date(F.col("landed_at")).alias("day")).agg(
+        F.max("landed_at").alias("as_of")
+    )
+    live = (F.col("year") == F.year(F.col("day"))) & event_is_active(
+        F.col("as_of"), "start_date", "end_date", "timezone"
+    )
+    found = (
+        days.join(events.select("year", "start_date", "end_date", "timezone"), live, "left_semi")
+        .select("day", F.unix_micros("as_of").alias("micros"))
+        .orderBy("day")
+    )
+    start = dt.datetime(1970, 1, 1)
+    return [
+        (row["day"], (start + dt.timedelta(microseconds=row["micros"])).isoformat(" "))
+        for row in found.collect()
+    ]
 
 
 def apply_live_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
-    """Apply one landed batch as a live sync at the batch's latest landing time.
+    """Apply landed responses as live syncs, one for each landing day.
 
-    The instant and whether any event is live at it are found in one small job; a batch
-    landing while no event is live changes nothing.
+    Rows that land while no event is live change nothing.
     """
-    latest = batch.select(F.max("landed_at")).scalar()
-    live = S.scoped_event_keys(warehouse.read("events"), latest, S.SyncType.LIVE)
-    probe = spark.range(1).select(
-        latest.alias("as_of"), live.select(F.count(F.lit(1)) > 0).scalar().alias("live")
-    ).first()
-    if probe["as_of"] is None or not probe["live"]:
-        return
-    as_of = probe["as_of"].strftime("%Y-%m-%d %H:%M:%S.%f")
-    run_sync(spark, batch, warehouse, as_of, S.SyncType.LIVE, STEPS_EVENTS,
-             skip_stale=True)
+    for day, as_of in live_days(batch, warehouse.read("events")):
+        landed = batch.filter(utc_date(F.col("landed_at")) == F.lit(day))
+        run_sync(spark, landed, warehouse, as_of, S.SyncType.LIVE, STEPS_EVENTS, skip_stale=True)
 
 
 def start_live_stream(
     spark: SparkSession,
-    landing_dir: str,
+    landing: str,
     warehouse: Warehouse,
     checkpoint_dir: str,
     available_now: bool = False,
-    files_per_batch: int = 1,
 ):
-    """Start the stream; returns the `StreamingQuery`.
+    """Start the stream over a landing folder; returns the `StreamingQuery`.
 
     With `available_now` every file present is consumed and the query stops; otherwise a
-    micro-batch runs every seven minutes.
+    micro-batch takes all that has landed every seven minutes.
     """
-    source = (
-        spark.readStream.schema(RESPONSES_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
     writer = (
-        source.writeStream.foreachBatch(
-            lambda df, _epoch: apply_live_batch(spark, df, warehouse)
-        )
+        read_responses_stream(spark, landing)
+        .writeStream.foreachBatch(lambda df, _epoch: apply_live_batch(spark, df, warehouse))
         .option("checkpointLocation", checkpoint_dir)
         .queryName("live_sync_stream")
     )
@@ -74,7 +88,15 @@ def start_live_stream(
     return writer.start()
 
 
-def table_counts(spark: SparkSession, warehouse: Warehouse, tables) -> DataFrame:
-    """One row per table with its current row count."""
-    rows = [(t, warehouse.count(t)) for t in tables]
+def live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed feed of a data folder; one row per table with its final row count."""
+    root = new_work_dir(spark, "live-stream")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    import_tables(spark, data_dir, warehouse, [t for t in TABLES if t != "event_districts"])
+    # A pattern: the feed may be one file or a folder, and a stream source takes only folders.
+    feed = f"{data_dir.rstrip('/')}/{{responses}}.parquet"
+    start_live_stream(
+        spark, feed, warehouse, f"{root}/checkpoint", available_now=True
+    ).awaitTermination()
+    rows = [(t, warehouse.count(t)) for t in LIVE_TABLES]
     return spark.createDataFrame(rows, "table_name STRING, rows_after BIGINT")

@@ -1,4 +1,4 @@
-"""The live stream equals the same batches applied one by one, also across a restart.
+"""The live stream equals the landing days applied one by one, also across a restart.
 
 The feed, the stored event, teams and roster are made up for the test.
 """
@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,7 +42,7 @@ def qm(n, red_score, blue_score):
     return match(EVENT, n, side(red_score, TEAMS[:3]), side(blue_score, TEAMS[3:]))
 
 
-# One file per landing day, in landing order.
+# Rows by landing day, in landing order.
 DAYS = [
     [row(f"/event/{EVENT}/teams/keys", TEAMS, "R1", ts(1, 9), ts(1, 9, 1)),
      row(f"/event/{EVENT}/matches", [qm(1, 10, 20)], "A", ts(1, 10), ts(1, 10, 1))],
@@ -52,7 +53,7 @@ DAYS = [
           "extra_stats_info": [], "sort_order_info": [{"name": "RS", "precision": 2}]},
          "K1", ts(2, 11), ts(2, 11, 1))],
     # Lands late: fetched before the token already applied for the endpoint.
-    [row(f"/event/{EVENT}/matches", [qm(1, 99, 99)], "Z", ts(1, 11), ts(2, 20))],
+    [row(f"/event/{EVENT}/matches", [qm(1, 99, 99)], "Z", ts(1, 11), ts(3, 20))],
     # The event is over by then: nothing is live.
     [row(f"/event/{EVENT}/matches", [qm(1, 0, 0)], "C", ts(10, 10), ts(10, 10, 1))],
 ]
@@ -101,3 +102,35 @@ def test_stream_equals_batches_and_survives_restart(spark, tmp_path):
     land(landing2, DAYS[2:])
     run_stream(spark, landing2, restart_wh, str(tmp_path / "ckpt2"))
     assert snapshot(restart_wh) == expected
+
+
+def test_instants_are_utc_and_days_do_not_depend_on_files(spark, tmp_path, monkeypatch):
+    """A machine in another zone, and one file with the rows of all days."""
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        wh = seed(spark)
+        land(str(tmp_path / "landing"), [[r for day in DAYS for r in day]])
+        run_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
+        stamps = wh.read("match_alliances").selectExpr(
+            "match_key", "alliance_color", "score", "unix_seconds(updated_at) at"
+        ).collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    found = {(r.match_key, r.alliance_color): (r.score, r["at"]) for r in stamps}
+    assert found[f"{EVENT}_qm1", "red"] == (30, int(ts(2, 11, 1).timestamp()))
+
+
+def test_responses_older_than_an_imported_token_are_ignored(spark, tmp_path):
+    """Imported tokens have no fetch time; the time of their last update counts."""
+    wh = seed(spark)
+    url = f"/event/{EVENT}/matches"
+    token = spark.createDataFrame([{"endpoint": url, "etag": "NEW"}], "endpoint string, etag string")
+    wh.merge("etags", token, S.as_of_column("2026-03-01 12:00:00"))
+    land(str(tmp_path / "landing"), [
+        [row(f"/event/{EVENT}/teams/keys", TEAMS, "R", ts(1, 9), ts(1, 9)),
+         row(url, [qm(1, 99, 99)], "OLD", ts(1, 11), ts(2, 9))]])
+    run_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
+    assert wh.count("matches") == 0
+    assert {r.etag for r in wh.read("etags").where(f"endpoint = '{url}'").collect()} == {"NEW"}
