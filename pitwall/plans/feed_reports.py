@@ -26,8 +26,10 @@ from pitwall.operators.filters import (
 from pitwall.operators.filters import (
     exclude_team_numbers as _exclude_team_numbers,
 )
+from pitwall.operators.drift import drift_of_tables
 from pitwall.operators.merge import newest_per_key
 from pitwall.operators import normalize as N
+from pitwall.operators.ratings import standings_history as _standings_history
 from pitwall.operators.reshape import with_side_breakdown
 from pitwall.operators.stats import load_counts as _load_counts
 from pitwall.operators.views import (
@@ -383,3 +385,27 @@ def join_extra_stats_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _join_extra_stats_labels(
         normalize_rankings(spark, data_dir), normalize_ranking_event_infos(spark, data_dir)
     )
+
+
+def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team's standing changed during an event."""
+    return _standings_history(_usable(spark, data_dir, "rankings"))
+
+
+def table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored table against the rows that the feed yields for it."""
+    teams, roster = (stored(spark, data_dir, t) for t in ("teams", "event_teams"))
+    parts = []
+    for name, kind in (
+        ("teams", "teams"), ("event_districts", "events"), ("events", "events"),
+        ("event_teams", "event_teams"), ("matches", "matches"), ("match_alliances", "matches"),
+        ("match_alliance_teams", "matches"), ("rankings", "rankings"),
+        ("alliances", "alliances"), ("alliance_teams", "alliances"),
+    ):
+        fresh = N.table_rows(_normalized(spark, data_dir, name, kind), name)
+        if name == "event_teams":
+            fresh = _semi_known_teams(fresh, teams)
+        if name in ("match_alliance_teams", "rankings", "alliance_teams"):
+            fresh = _semi_event_roster(fresh, roster)
+        parts.append((TABLES[name], fresh, stored(spark, data_dir, name)))
+    return drift_of_tables(parts)

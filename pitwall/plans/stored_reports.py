@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import alliance_order as _alliance_order
 from pitwall.functions.columns import endpoint_pattern
+from pitwall.operators import ratings as R
 from pitwall.operators import scope as S
 from pitwall.operators import stats as A
 from pitwall.operators import views as V
@@ -175,3 +176,18 @@ def team_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
         *(stored(spark, data_dir, t)
           for t in ("event_teams", "events", "rankings", "alliances", "alliance_teams"))
     )
+
+
+def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points each team adds to its side's score at each event."""
+    return R.team_contributions(
+        *(stored(spark, data_dir, t) for t in ("matches", "match_alliances", "match_alliance_teams"))
+    )
+
+
+def season_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill rating of every team per season, from its match results."""
+    return R.season_skill_ratings(
+        *(stored(spark, data_dir, t)
+          for t in ("events", "matches", "match_alliances", "match_alliance_teams"))
+    )

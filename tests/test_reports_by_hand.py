@@ -198,3 +198,87 @@ def test_quarantine_report_counts_each_response_once(spark, folder):
     assert sorted(v.row_key for v in repeated.violations) == ["2026abc_qm1", "2026abc_qm1|blue", "2026abc_qm1|red"]
     assert found["/event/2026abc/alliances"].rules == ["invalid_json"]
     assert len(found) == 2
+
+
+def game(n, red, blue, event_key="2026abc", level="qm"):
+    """Stored rows of one made-up match: header, sides and slots; a side is (score, teams)."""
+    key = f"{event_key}_{level}{n}"
+    header = {"key": key, "event_key": event_key, "comp_level": level, "actual_time": at(n)}
+    both = [("red", *red), ("blue", *blue)]
+    sides = [{"match_key": key, "alliance_color": c, "score": s} for c, s, _ in both]
+    slots = [{"match_key": key, "alliance_color": c, "team_key": t} for c, _, teams in both for t in teams]
+    return header, sides, slots
+
+
+def stored_games(*games):
+    return {
+        "matches": [g[0] for g in games],
+        "match_alliances": [s for g in games for s in g[1]],
+        "match_alliance_teams": [s for g in games for s in g[2]],
+    }
+
+
+def test_contributions_add_up_to_the_scores(spark, folder):
+    """Scores made of fixed points per team give those points back; the rest is left out."""
+    points = {"a": 10, "b": 25, "c": -3, "d": 40}
+    pairs = ["ab", "cd", "ac", "bd", "ad", "bc"]
+    sides = [(sum(points[t] for t in pair), list(pair)) for pair in pairs]
+    path = folder([], **stored_games(
+        *(game(n, sides[2 * n], sides[2 * n + 1]) for n in range(3)),
+        game(7, (-1, ["a"]), (5, ["b"])),
+        game(8, (900, ["a"]), (5, []), level="f"),
+        game(1, (30, ["x", "y"]), (8, []), event_key="2026tie"),
+    ))
+    found = {(e, t): (n, p) for e, t, n, p in rows(stored_reports.team_contributions(spark, path))}
+    for team_key, value in points.items():
+        assert found.pop(("2026abc", team_key)) == (3, pytest.approx(value))
+    assert found == {("2026tie", t): (1, pytest.approx(15)) for t in "xy"}
+
+
+def test_skill_follows_results_in_order(spark, folder):
+    path = folder(
+        [],
+        events=[{"key": "2026abc", "year": 2026}],
+        **stored_games(
+            game(1, (10, ["a"]), (5, ["b"])), game(2, (7, ["a"]), (7, ["c"])),
+            game(3, (1, ["a", "b"]), (2, ["b"])), game(4, (1, ["d"]), (2, [])),
+            game(5, (1, ["e"]), (2, ["f"]), event_key="2026zzz"),
+        ),
+    )
+    found = {t: (n, m, s) for t, _, n, m, s in rows(stored_reports.season_skill_ratings(spark, path))}
+    # The first match by hand: equal teams, so each is expected to win half.
+    variance = (25 / 3) ** 2 + (25 / 300) ** 2
+    spread = (2 * variance + 2 * (25 / 6) ** 2) ** 0.5
+    lost = 25 - variance / spread / 2
+    left = variance * (1 - variance / spread**2 * variance**0.5 / spread / 4)
+    assert found["b"] == (1, pytest.approx(lost), pytest.approx(left**0.5))
+    assert found["a"][0] == 2 and found["a"][1] > 25 > lost
+    assert set(found) == {"a", "b", "c"} and found["c"][1] > 25
+
+
+def test_standings_history(spark, folder):
+    def fetched(minute, rank, landed=None):
+        body = rankings([standing("frc1") | {"rank": rank}, standing("frc9970")])
+        row = response("/event/2026abc/rankings", body, minute, f"T{minute}{rank}")
+        return (*row[:5], at(landed or minute + 1))
+
+    none = response("/event/2026abc/rankings", None, 4, "N")
+    path = folder([fetched(1, 5), fetched(2, 5), fetched(3, 2, 90), fetched(3, 8, 4), none, fetched(5, 5), fetched(6, 5)])
+    found = feed_reports.standings_history(spark, path)
+    assert rows(found, "team_key", "valid_from", "valid_to", "rank", "wins") == [
+        ("frc1", at(1), at(3), 5, 1), ("frc1", at(3), at(5), 2, 1), ("frc1", at(5), None, 5, 1)]
+
+
+def test_table_drift(spark, folder):
+    games = [match("2026abc", n, side(n, ["frc1"]), side(9, ["frc2"]), score_breakdown={"red": {"a": 1, "b": 2}, "blue": {}})
+             for n in (1, 2)]
+    stored = stored_games(game(1, (1, ["frc1"]), (8, [])), game(9, (1, []), (2, [])))
+    stored["match_alliances"][0]["score_breakdown"] = '{"b": 2.0, "a": 1}'
+    stored["match_alliances"][1]["score_breakdown"] = "{}"
+    path = folder([response("/event/2026abc/matches", games, 0, "A")],
+                  event_teams=[{"event_key": "2026abc", "team_key": "frc1"}], **stored)
+    found = {name: counts for name, *counts in rows(feed_reports.table_drift(spark, path))}
+    assert found["match_alliances"] == [1, 1, 2, 2]
+    assert found["matches"] == [0, 1, 1, 1]
+    assert found["event_teams"] == [0, 0, 0, 1]
+    assert found["teams"] == [0, 0, 0, 0] and len(found) == 10
