@@ -259,7 +259,7 @@ def once(violations: DataFrame) -> DataFrame:
 def gate_responses(responses: DataFrame, rejected: DataFrame, violations: DataFrame) -> DataFrame:
     """One row per response: endpoint, fetched_at, accepted, n_violations."""
     counts = violations.groupBy(*_ID).agg(F.count(F.lit(1)).alias("n_violations"))
-    marked = rejected.select(*_ID, F.lit(False).alias("accepted"))
+    marked = rejected.select(*_ID, F.lit(False).alias("accepted")).distinct()
     return (
         responses.select(*_ID)
         .distinct()

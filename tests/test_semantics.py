@@ -196,12 +196,12 @@ def test_checks_block_required_but_only_report_ranges_and_patterns(spark):
             response("/teams/1", [team(2, nickname=None)], 1)]
     usable = usable_responses(feed(spark, rows), "teams")
     tagged = {"teams": N.normalize_teams(usable)}
-    v = Q.all_violations(tagged, None, ("required", "pattern", "range", "primary_key"))
+    v = Q.own_violations(tagged, ("required", "pattern", "range", "primary_key"))
     got = {(r["endpoint"], r["rule"], r["column_name"]) for r in v.collect()}
     assert got == {("/teams/0", "range", "rookie_year"), ("/teams/1", "required", "nickname")}
     ids = usable.select("endpoint", "fetched_at")
-    gate = {r["endpoint"]: r["accepted"] for r in Q.gate_responses(
-        ids, ids.limit(0), v).collect()}
+    blocked = v.filter(F.col("rule").isin(*Q.BLOCKING_RULES))
+    gate = {r["endpoint"]: r["accepted"] for r in Q.gate_responses(ids, blocked, v).collect()}
     assert gate == {"/teams/0": True, "/teams/1": False}
 
 
@@ -209,7 +209,7 @@ def test_match_key_pattern(spark):
     keys = ["2024abc_qm1", "2024abc_sf2m1", "2024abc_x1", "2024abc_qm1\n"]
     m = [match("2024abc", i + 1, side(1, []), side(1, []), key=k) for i, k in enumerate(keys)]
     usable = usable_responses(feed(spark, [response("/event/2024abc/matches", m)]), "matches")
-    v = Q.check_patterns(N.normalize_matches(usable), "matches").filter(
+    v = Q.check_rows(N.normalize_matches(usable), "matches", ("pattern",)).filter(
         F.col("column_name") == "key")
     assert sorted(r["value"] for r in v.collect()) == ["2024abc_qm1\n", "2024abc_x1"]
 
