@@ -209,9 +209,9 @@ def encode(
         offsets = np.cumsum(np.r_[0, sizes]).astype(np.int32)
         return {"ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), "restored": restored}
 
-    return map_texts(
-        df, [("ids", "array<int>"), ("restored", "boolean")], compute, text=text, carry=carry
-    )
+    # The more texts at once, the fewer words are encoded again.
+    fields = [("ids", "array<int>"), ("restored", "boolean")]
+    return map_texts(df, fields, compute, text=text, carry=carry, at_once=6000)
 
 
 def decode(

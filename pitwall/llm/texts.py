@@ -35,11 +35,12 @@ def map_texts(
     *,
     text: str = "text",
     carry: Iterable[str] | None = None,
+    at_once: int = 2000,
 ) -> DataFrame:
-    """Columns computed from each batch of whole texts, beside the carried input row.
+    """Columns computed from batches of whole texts, beside the carried input row.
 
-    `fields` names the computed columns and their SQL types.  `compute` takes the texts of a
-    batch (null: None) and returns one list or array per computed column.
+    `fields` names the computed columns and their SQL types.  `compute` takes up to `at_once`
+    texts (null: None) and returns one list or array per computed column.
     """
     source = carried(df, carry, text)
     schema = T.StructType([source.schema["doc"]])
@@ -51,7 +52,7 @@ def map_texts(
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, at_once) for b in batches for i in range(0, b.num_rows, at_once)):
             columns = compute(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(column(columns[x], kinds[x]) for x in kinds)],
@@ -61,11 +62,6 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def word_bytes(text: str | None) -> list[bytes]:
-    """The words of a text in UTF-8: runs of anything but space and the controls 9 to 13."""
-    return (text or "").encode("utf-8", "replace").split()
-
-
 def code_blocks(
     texts: Iterable[str | None], overlap: int = 0, size: int = BLOCK_CHARS
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
