@@ -56,3 +56,39 @@ def test_without_labels_everything_is_unknown(spark):
     docs = documents(spark, [prose(1, 20)])
     none = language_id.train(docs.selectExpr("text", "cast(null as string) lang"))
     assert language_id.identify(docs, none).first().lang_pred == "und"
+
+
+def test_every_trigram_keeps_its_own_probability(spark):
+    """Chinese text leaves the trigrams of other texts unseen, whatever their remainders."""
+    letters = np.arange(0x4E00, 0x9FA5)
+    packed = letters[:300, None] << 32 | 0x4E00 << 16 | letters[None, :]
+    latin = np.int64(ord("t")) << 32 | ord("h") << 16 | ord("e")
+    same = packed[packed % 1048573 == latin % 1048573]
+    # made-up text without meaning
+    text = " ".join("".join(chr(int(g) >> s & 0xFFFF) for s in (32, 16, 0)) for g in same)
+    models = language_id.train(spark.createDataFrame([(text, "zh")], "text string, lang string"))
+    the, unseen = models.log_p(np.array([latin, latin + 1]))[:, 0]
+    assert same.size and the == unseen
+
+
+def test_letters_above_16_bits_are_letters_of_their_own():
+    (wide, _, _), = language_id.grams(["\U00020061"])
+    (narrow, _, _), = language_id.grams(["a"])
+    assert not {*wide.tolist()} & {*narrow.tolist()}
+
+
+def test_models_too_large_to_share_give_the_same(spark):
+    """Few or no trigrams in memory, the others joined."""
+    rows = [(" ".join(t.split()[i:] + t.split()[:i]), lang) for lang, t in SPOKEN.items() for i in range(9)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    docs = documents(spark, [*ODD, "the little dog", "die kleine katze", "la cocina vieja", "привет"])
+    whole = language_id.train(labelled)
+    expected = language_id.identify(docs, whole).orderBy("doc.doc_id").toPandas()
+    for entries in (1, 300):
+        models = language_id.train(labelled, shared_entries=entries)
+        assert models.stored is not None and models.limits == pytest.approx(whole.limits)
+        found = language_id.identify(docs, models).orderBy("doc.doc_id").toPandas()
+        for column in ("lang_pred", "accepted"):
+            assert found[column].tolist() == expected[column].tolist()
+        for column in ("score", "cross_entropy"):
+            assert found[column].to_numpy() == pytest.approx(expected[column].to_numpy(), nan_ok=True)
