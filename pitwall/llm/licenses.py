@@ -1,7 +1,9 @@
 """License notices in texts, found by ordered signature rules.
 
 A text is read as words in lower case.  A signature is a license name in one of several frames
-("licensed under the ...", "SPDX-License-Identifier: ...").  Each has one fixed word, its
+("licensed under the ...", "subject to the ..."), a short name or SPDX identifier where only a
+license can stand ("SPDX-License-Identifier: MIT OR ISC", "released under MIT"), or a sentence
+that is characteristic of a license's own text.  Each has one fixed word, its
 keyword: only where a keyword stands are the signatures of that keyword tried, on the words
 before and after it.  Of those that match there, the first in order of priority counts.  A
 detection whose words lie inside those of a longer or more important one is suppressed.
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A signature spans at most this many words on either side of its keyword.
-REACH = 16
+REACH = 20
 
 # Exact phrases with a fixed label.
 PHRASES = {
@@ -43,7 +45,8 @@ NAMES = [
     ("lgpl-3", r"<lgpl>(?: version| v)? v?3(?: 0)?"),
     ("lgpl-3", r"<lgplv3>"),
     ("lgpl-2.1", rf"(?:gnu )?(?:lesser|library) general public <license>{VERSION} v?2(?: 1)?"),
-    ("lgpl-2.1", r"<lgpl>(?: version| v)? v?2(?: 1)?"),
+    ("lgpl-2.1", r"<lgpl>(?: version| v)? v?2 1"),
+    ("lgpl-2", r"<lgpl>(?: version| v)? v?2(?: 0)?"),
     ("lgpl", r"(?:gnu )?(?:lesser|library) general public <license>"),
     ("lgpl", r"<lgpl>"),
     ("gpl-3", rf"(?:gnu )?general public <license>{VERSION} v?3"),
@@ -123,26 +126,170 @@ FRAMES = [
     (r"", 0.5),
 ]
 
+# Short names and SPDX identifiers as patterns over words.  Many are ordinary words elsewhere, so
+# they count only after one of LEADS, or joined by "or" or "and" to a short name that does.
+V = r"(?: version| v)? ?v?"
+LATER = r"(?: 0)?(?: or later| only)?"
+SHORT_NAMES = [
+    ("mit-0", r"mit 0"),
+    ("mit", r"(?:mit|expat|x11)(?: modern variant)?"),
+    ("isc", r"isc"),
+    ("zlib", r"zlib(?: acknowledgement)?"),
+    ("libpng-2", r"libpng 2 0"),
+    ("bsd-0", r"0bsd"),
+    ("bsd-1", r"bsd 1 clause"),
+    ("bsd-2", r"bsd 2(?: clause)?(?: patent| views)?"),
+    ("bsd-3", r"bsd 3(?: clause)?(?: clear| lbnl| attribution| modification)?"),
+    ("bsd-4", r"bsd 4(?: clause)?(?: uc| shortened)?"),
+    ("bsd", r"bsd"),
+    ("apache-1", r"apache 1 0"),
+    ("apache-1.1", r"apache 1 1"),
+    ("apache-2", rf"apache{V}2(?: 0)?"),
+    ("apache", r"apache"),
+    ("agpl-1", rf"agpl 1{LATER}"),
+    ("agpl-3", rf"(?:gnu )?agpl{V}3{LATER}"),
+    ("agpl", r"(?:gnu )?agpl"),
+    ("lgpl-2.1", rf"(?:gnu )?lgpl{V}2 1(?: or later| only)?"),
+    ("lgpl-2", rf"(?:gnu )?lgpl{V}2{LATER}"),
+    ("lgpl-3", rf"(?:gnu )?lgpl{V}3{LATER}"),
+    ("lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-1", rf"(?:gnu )?gpl{V}1{LATER}"),
+    ("gpl-2", rf"(?:gnu )?gpl{V}2{LATER}"),
+    ("gpl-3", rf"(?:gnu )?gpl{V}3{LATER}"),
+    ("gpl", r"(?:gnu )?gpl"),
+    ("gfdl", r"gfdl(?: 1 [123])?(?: no invariants| invariants)?(?: or later| only)?"),
+    ("mpl-1", r"mpl 1 0"),
+    ("mpl-1.1", rf"mpl{V}1 1"),
+    ("mpl-2", rf"mpl{V}2(?: 0)?(?: no copyleft exception)?"),
+    ("mpl", r"mpl"),
+    ("epl-1", rf"epl{V}1(?: 0)?"),
+    ("epl-2", rf"epl{V}2(?: 0)?"),
+    ("epl", r"epl"),
+    ("eupl", r"eupl(?: 1 [012])?"),
+    ("boost-1", r"(?:bsl 1 0|boost(?: 1 0)?)"),
+    ("busl-1.1", r"busl 1 1"),
+    ("cddl", r"cddl(?: 1 [01])?"),
+    ("cpl-1", r"cpl 1 0"),
+    ("ipl-1", r"ipl 1 0"),
+    ("cpal", r"cpal 1 0"),
+    ("artistic-1", r"artistic 1 0(?: perl| cl8)?"),
+    ("artistic-2", r"artistic 2 0"),
+    ("psf-2", r"(?:psf|python) 2 0(?: 1)?"),
+    ("postgresql", r"postgresql"),
+    ("ofl-1.1", r"ofl(?: 1 [01])?(?: no rfn| rfn)?"),
+    ("odbl-1", r"odbl(?: 1 0)?"),
+    ("odc-by-1", r"odc by 1 0"),
+    ("pddl-1", r"pddl 1 0"),
+    ("cdla-permissive", r"cdla permissive [12] 0"),
+    ("cdla-sharing", r"cdla sharing 1 0"),
+    ("ms-pl", r"ms pl"),
+    ("ms-rl", r"ms rl"),
+    ("upl-1", r"upl 1 0"),
+    ("afl", r"afl [123] [012]"),
+    ("osl", r"osl [123] [01]"),
+    ("ncsa", r"ncsa"),
+    ("hpnd", r"hpnd(?: sell variant)?"),
+    ("ntp", r"ntp"),
+    ("curl", r"curl"),
+    ("openssl", r"openssl"),
+    ("php-3", r"php 3 (?:0|01)"),
+    ("ruby", r"ruby"),
+    ("vim", r"vim"),
+    ("tcl", r"tcl"),
+    ("w3c", r"w3c(?: 19980720| 20150513)?"),
+    ("unicode", r"unicode (?:3 0|dfs 201[56]|tou)"),
+    ("json", r"json"),
+    ("blueoak-1", r"blueoak 1 0 0"),
+    ("mulan-psl", r"mulanpsl [12] 0"),
+    ("cecill-2.1", r"cecill 2 1"),
+    ("cecill-b", r"cecill b"),
+    ("cecill-c", r"cecill c"),
+    ("sspl-1", r"sspl(?: 1 0)?"),
+    ("elastic-2", r"elastic 2 0"),
+    ("beerware", r"beerware"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"wtfpl"),
+    ("cc0", r"cc0(?: 1 0)?"),
+    ("cc-by-nc-sa", r"cc by nc sa(?: \d \d)?"),
+    ("cc-by-nc-nd", r"cc by nc nd(?: \d \d)?"),
+    ("cc-by-nc", r"cc by nc(?: \d \d)?"),
+    ("cc-by-sa", r"cc by sa(?: \d \d)?"),
+    ("cc-by-nd", r"cc by nd(?: \d \d)?"),
+    ("cc-by", r"cc by(?: \d \d)?"),
+]
+UNDER = r" under(?: the)?(?: terms of)?(?: the| an?)?(?: both| either)?"
+LEADS = [
+    r"spdx license <identifier>",
+    *(f"<{verb}>{UNDER}" for verb in ("licensed", "licenced", "released", "distributed", "available", "published")),
+]
+# Stands for an "or" or "and" between two short names; no text holds it as a word.
+JOINED = "+"
+
+# Characteristic sentences of the license texts themselves.
+SENTENCES = [
+    ("boost-1", r"permission is hereby granted free of <charge> to any person or organization obtaining"),
+    ("unicode", r"permission is hereby granted free of <charge> to any person obtaining a copy of (?:the unicode )?data files"),
+    ("upl-1", r"permission is hereby granted free of <charge> to any person obtaining a copy of this software associated documentation"),
+    ("ofl-1.1", r"permission is hereby granted free of <charge> to any person obtaining a copy of the font software"),
+    ("ncsa", r"permission is hereby granted free of <charge> to any person obtaining a copy of this software and associated documentation files the software to deal with"),
+    ("mit", r"permission is hereby granted free of <charge>"),
+    ("bsd-0", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without <fee> is hereby granted the software"),
+    ("isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without <fee> is hereby granted"),
+    ("postgresql", r"for any purpose without <fee> and without a written agreement is hereby granted"),
+    ("hpnd", r"this software and its documentation for any purpose(?: and| is hereby granted)? without <fee>"),
+    ("bsd", r"<redistribution> and use in source and binary forms"),
+    ("bsd-3", r"may be used to <endorse> or promote products derived from this software without specific prior written permission"),
+    ("bsd-4", r"all <advertising> materials mentioning features or use of this software must display"),
+    ("apache-2", r"terms and conditions for use <reproduction> and distribution"),
+    ("gpl-3", r"the gnu general public license is a free <copyleft> license"),
+    ("agpl-3", r"the gnu affero general public license is a free <copyleft> license"),
+    ("gpl-2", r"licenses for most software are <designed> to take away your freedom to share and change it by contrast the gnu general public license is"),
+    ("lgpl-2.1", r"licenses for most software are <designed> to take away your freedom to share and change it by contrast the gnu general public licenses are"),
+    ("gfdl", r"the purpose of this license is to make a manual <textbook>"),
+    ("zlib", r"<altered> source versions must be plainly marked as such"),
+    ("unlicense", r"this is free and <unencumbered> software released into the public domain"),
+    ("wtfpl", r"do what the <fuck> you want to(?: public license)?"),
+    ("beerware", r"you can do whatever you want with this <stuff>"),
+    ("json", r"the software shall be used for good not <evil>"),
+    ("artistic-1", r"copyright holder maintains some <semblance> of artistic control"),
+    ("openssl", r"software developed by the <openssl> project for use in the openssl toolkit"),
+    ("cc0", r"associated a work with this deed has <dedicated> the work to the public domain"),
+    ("busl-1.1", r"redistribute and make non <production> use of the licensed work"),
+    ("elastic-2", r"you may not provide the software to third parties as a <hosted> or managed service"),
+]
+
 
 def signatures() -> dict[str, list[dict]]:
-    """Every name in every frame, by keyword, in order of priority."""
+    """Every signature by keyword, in order of priority."""
+    framed = [(label, frame, name, weight) for label, name in NAMES for frame, weight in FRAMES]
+    framed += [(label, "", sentence, 1.0) for label, sentence in SENTENCES]
+    for label, name in SHORT_NAMES:
+        framed += [(label, "", f"{lead} {name}", 1.0) for lead in [*LEADS, f"<{JOINED}>"]]
     rules = defaultdict(list)
-    for number, (label, name) in enumerate(NAMES):
-        for place, (frame, weight) in enumerate(FRAMES):
-            before, _, rest = name.partition("<")
-            keyword, _, after = rest.partition(">")
-            rules[keyword].append(
-                {
-                    "order": number * len(FRAMES) + place,
-                    "label": label,
-                    "weight": weight,
-                    "before": f"(?:^| ){frame}{before}$",
-                    "after": f"^{after}(?: |$)",
-                }
-            )
+    for order, (label, frame, name, weight) in enumerate(framed):
+        before, _, rest = name.partition("<")
+        keyword, _, after = rest.partition(">")
+        rules[keyword].append(
+            {
+                "order": order,
+                "label": label,
+                "weight": weight,
+                "before": f"(?:^| ){frame}{before}$",
+                "after": f"^{after}(?: |$)",
+            }
+        )
     return dict(rules)
 
 
+def with_joined(words: Column) -> Column:
+    """Words with JOINED for each "or" and "and" that follows a short name after one of LEADS."""
+    leads = "|".join(lead.replace("<", "").replace(">", "") for lead in LEADS)
+    names = "|".join(name for _, name in SHORT_NAMES)
+    exception = r"(?: with (?:[a-z0-9]+ ){1,4}(?:exception|note)(?: \d \d)?)?"
+    joined = rf"((?: (?:{leads})|(?!^)\G) (?:{names})(?: licen[sc]e)?{exception}) (?:or|and)(?= )"
+    return F.regexp_replace(words, F.lit(joined), F.lit(f"$1 {JOINED}"))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """An expression over a value that is computed once."""
     return F.transform(F.array(value), use)[0]
@@ -214,9 +361,8 @@ def find_licenses(df: DataFrame, *, text: str = "text") -> DataFrame:
     `score`, the surest notice.
     """
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NO_WORD, " "), F.lit(" "))
-    words = F.trim("words")
     phrase = "(?<= )(?:" + "|".join(PHRASES) + ")(?= )"
-    keywords = " (?:" + "|".join(signatures()) + ") "
+    keywords = " (?:" + "|".join(k for k in signatures() if k != JOINED) + ") "
     has_phrase = F.col("n_phrases") > 0
     before_first = F.regexp_extract("words", rf"^(.*?){phrase}", 1)
     before_last = F.regexp_extract("words", rf"^(.*){phrase}", 1)
@@ -225,7 +371,7 @@ def find_licenses(df: DataFrame, *, text: str = "text") -> DataFrame:
     )
     none = "array<struct<order:int,start:int,end:int,label:string,weight:double>>"
     detections = F.when(
-        F.rlike("words", F.lit(keywords)), let(F.split(words, " "), detect)
+        F.rlike("words", F.lit(keywords)), let(F.split(F.trim(with_joined(F.col("words"))), " "), detect)
     ).otherwise(F.array().cast(none))
     labels = F.array_sort(F.array_union("phrase_labels", F.transform("detections", lambda d: d["label"])))
     sure = F.array_max(F.transform("detections", lambda d: d["weight"]))

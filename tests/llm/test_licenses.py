@@ -1,7 +1,10 @@
 """License notices: made-up texts with overlapping and repeated notices."""
 
+import re
+
 import pytest
 
+from pitwall.llm import licenses
 from pitwall.llm.licenses import find_licenses, signatures
 from rows import ODD, documents
 
@@ -13,6 +16,17 @@ NOTICES = {
     "this work is licensed under CC BY-NC-SA 4.0": ["cc-by-nc", "cc-by-nc-sa"],
     "released under the 3-clause BSD license.": ["bsd-3"],
     "we permit license plates": [],
+    "SPDX-License-Identifier: MIT": ["mit"],
+    "// SPDX-License-Identifier: ISC": ["isc"],
+    "SPDX-License-Identifier: Zlib": ["zlib"],
+    "SPDX-License-Identifier: EPL-2.0": ["epl-2"],
+    "SPDX-License-Identifier: BSL-1.0": ["boost-1"],
+    "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT": ["gpl-2", "mit"],
+    "SPDX-License-Identifier: ISC AND Zlib OR NCSA": ["isc", "ncsa", "zlib"],
+    "Licensed under MIT": ["mit"],
+    "dual licensed under Apache 2.0 or MIT.": ["apache-2", "mit"],
+    "released under the terms of the ISC": ["isc"],
+    "er kam mit dem Hund or MIT": [],
 }
 
 
@@ -43,3 +57,28 @@ def test_odd_rows(spark):
 
 def test_hundreds_of_signatures():
     assert sum(map(len, signatures().values())) > 300
+
+
+def test_every_short_name_and_sentence(spark):
+    """Each pattern in its plainest form, without its optional parts, gets a label of its own."""
+    cases = {}
+    for label, name in [*licenses.SHORT_NAMES, *licenses.SENTENCES]:
+        plain = name
+        while "(?:" in plain and plain != (plain := re.sub(r"\(\?:[^()]*\)\?", "", plain)):
+            pass
+        plain = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", plain)
+        plain = re.sub(r"\[(.)[^]]*\]", r"\1", plain).replace(" ?v?", " ").replace("<", "").replace(">", "")
+        lead = "" if "<" in name else "SPDX-License-Identifier: "
+        cases[lead + plain] = label
+    rows = find_licenses(documents(spark, list(cases))).collect()
+    assert {r.doc.text: r.labels for r in rows if cases[r.doc.text] not in r.labels} == {}
+
+
+def test_license_texts(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+        "Redistribution and use in source and binary forms, with or without": ["bsd"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    }
+    rows = find_licenses(documents(spark, list(texts))).collect()
+    assert {r.doc.text: r.labels for r in rows} == texts
