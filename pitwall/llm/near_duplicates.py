@@ -9,10 +9,12 @@ are linked; linked documents form a component, and its smallest document id is k
 3. Under each shared band key, every node is estimated against one node (the first in an
    order of the key's own) from the packed bits, corrected for chance collisions.  The most
    similar of all these is confirmed on the full sets of 64-bit shingle hashes.
-4. What then still lies in different components under a shared key is compared with the
-   others there, first by the packed bits and then on the full sets.  Pairs inside one
-   component need no test, so a large group of copies costs about one comparison per member
-   and not one per pair.
+4. Under each key that still holds several components, the members outside the largest one are
+   compared with another member of it, and so on while that joins many of them.  A large group
+   of copies so grows together at a few comparisons per member and not one per pair.
+5. What then still lies apart under a shared key is compared with all others there, first by
+   the packed bits and then on the full sets, so that no link is missed.  Left out are texts
+   with too many shingles that no other text in question has: they can have no partner.
 
 At a similarity of 0.8, a pair shares no band key with a probability of 5 in 10^8, and the
 packed bits turn it away with about 1 in 10^6.  Both fall quickly for more similar texts.
@@ -25,12 +27,13 @@ name a component that has any id.  An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pitwall.llm.components import components, saved
+from pitwall.llm.components import Scratch, components, saved
 from pitwall.llm.shingles import bit_set, in_bit_set, mix, shingle_set, word_hashes
 from pitwall.llm.texts import map_texts
 
@@ -41,6 +44,11 @@ LOW_BITS = 2
 # standard deviations (0.042) below the mean.
 MIN_SIMILAR = 0.59
 FILTER_BITS = 26
+# Turns of comparing go on while they join at least this share of the components outside.
+LEAST_JOINED = 0.02
+
+# Writes an intermediate table under a name and reads it back.
+Save = Callable[[DataFrame, str], DataFrame]
 
 _seeds = np.random.default_rng(7).integers(1, 1 << 63, (2, HASHES, 1), np.uint64)
 FACTORS, OFFSETS = _seeds[0] * np.uint64(2) + np.uint64(1), _seeds[1]
@@ -118,7 +126,9 @@ def short_name(node: bytes | None) -> int:
     return int.from_bytes((node or b"")[:7], "big")
 
 
-def shingle_sets(nodes: DataFrame, df: DataFrame, shingle_words: int, text: str) -> DataFrame:
+def shingle_sets(
+    nodes: DataFrame, df: DataFrame, shingle_words: int, text: str, save: Save
+) -> DataFrame:
     """(node, shingles): the full shingle sets of the given nodes, taken from the texts again.
 
     A bit set of fixed size tells the tasks which texts may be asked for.
@@ -140,9 +150,7 @@ def shingle_sets(nodes: DataFrame, df: DataFrame, shingle_words: int, text: str)
 
     fields = [("node", "binary"), ("shingles", "array<long>")]
     found = map_texts(df, fields, compute, text=text, carry=[]).where("node is not null")
-    return saved(
-        found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets"
-    )
+    return save(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
 
 def similar_enough(a: str, b: str, threshold: int) -> Column:
@@ -151,16 +159,90 @@ def similar_enough(a: str, b: str, threshold: int) -> Column:
     return (100 + threshold) * shared >= threshold * (F.size(a) + F.size(b))
 
 
+def most_similar(pairs: DataFrame) -> DataFrame:
+    """Of pairs (a, b, similar), the most similar `b` of each `a` that may reach the threshold."""
+    return (
+        pairs.where((F.col("a") != F.col("b")) & (F.col("similar") >= MIN_SIMILAR))
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("similar", "b")).alias("b"))
+    )
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+        .where(similar_enough("left", "right", threshold))
+        .select("a", "b")
+    )
+
+
+def still_apart(members: DataFrame, turn: int) -> DataFrame:
+    """Members of the keys that hold several components, with one `leader` of the largest.
+
+    `members` has band, node, bits and component.  The leader changes with `turn` and key.
+    """
+    order = F.xxhash64("node", "band", F.lit(turn))
+    largest = (
+        members.groupBy("band", "component")
+        .agg(F.count("*").alias("n"), F.min_by(F.struct("node", "bits"), order).alias("leader"))
+        .groupBy("band")
+        .agg(
+            F.max_by(F.struct("component", "leader"), F.struct("n", "component")).alias("top"),
+            F.count("*").alias("kinds"),
+        )
+        .where("kinds > 1")
+    )
+    return members.join(largest, "band").select(
+        *members.columns, F.col("top.component").alias("largest"), F.col("top.leader").alias("leader")
+    )
+
+
+def relabelled(members: DataFrame, links: DataFrame, save: Save) -> DataFrame:
+    """Members after joining the components that `links` (pairs of components) connect."""
+    merged = components(links, save).select(
+        F.col("node").alias("component"), F.col("component").alias("merged")
+    )
+    return (
+        members.join(merged, "component", "left")
+        .withColumn("component", F.coalesce("merged", "component"))
+        .drop("merged")
+    )
+
+
+def may_have_partner(apart: DataFrame, threshold: int) -> DataFrame:
+    """Rows (largest, component, node, bits, shingles) that can be similar enough to another.
+
+    A partner shares at least `threshold` percent of a text's shingles.  A text is left out if
+    fewer of them occur in any other text.  The shingles of more than one text are kept as a
+    bit set of fixed size; where two fall on one bit, a text only stays in.
+    """
+    sets = apart.select("node", "shingles").dropDuplicates(["node"])
+    common = (
+        sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    )
+    shared = apart.sparkSession.sparkContext.broadcast(bit_set(common, "shingle", FILTER_BITS))
+
+    @F.pandas_udf("boolean")
+    def enough(shingles: pd.Series) -> pd.Series:
+        return shingles.map(
+            lambda s: 100 * int(in_bit_set(shared.value, s, FILTER_BITS).sum()) >= threshold * len(s)
+        ).astype(bool)
+
+    return apart.where(enough("shingles"))
+
+
 def group_texts(
-    df: DataFrame, shingle_words: int, threshold: int, text: str, key: str
+    df: DataFrame, shingle_words: int, threshold: int, text: str, key: str, save: Save
 ) -> tuple[DataFrame, DataFrame]:
     """Rows as (doc, n_shingles, node), and every node's group.
 
     A group is (node, component_id, keeper): the smallest id in the node's component, and
     whether a text of this node has it.
     """
-    rows = saved(signatures(df, shingle_words, text=text, carry=[key]), "signatures")
-    nodes = saved(
+    rows = save(signatures(df, shingle_words, text=text, carry=[key]), "signatures")
+    nodes = save(
         rows.where("node is not null")
         .groupBy("node")
         .agg(
@@ -173,53 +255,65 @@ def group_texts(
     members = nodes.select("node", "bits", F.explode("bands").alias("band"))
     first = F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node", "bits"))
     shared = members.groupBy("band").agg(F.count("*").alias("n"), first.alias("first"))
-    members = saved(members.join(shared.where("n > 1"), "band").drop("n"), "members")
-    sets = shingle_sets(members.select("node").distinct(), df, shingle_words, text)
+    members = save(members.join(shared.where("n > 1"), "band").drop("n"), "members")
+    sets = shingle_sets(members.select("node").distinct(), df, shingle_words, text, save)
 
     # one comparison for each node: the most similar among the first nodes of its band keys
-    nearest = (
+    nearest = most_similar(
         members.select(
             F.col("node").alias("a"),
             F.col("first.node").alias("b"),
             similarity("bits", "first.bits").alias("similar"),
         )
-        .where((F.col("a") != F.col("b")) & (F.col("similar") >= MIN_SIMILAR))
-        .groupBy("a")
-        .agg(F.max_by("b", F.struct("similar", "b")).alias("b"))
     )
-    links = (
-        nearest.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        .where(similar_enough("left", "right", threshold))
-        .select("a", "b")
-    )
-    linked = components(links)
-
-    # What is still apart under a shared key: all nodes in question come together under the
-    # largest component of the key, and those outside it are compared with the others.
+    linked = components(confirmed(nearest, sets, threshold), save)
     placed = (
         members.select("band", "node", "bits")
         .join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    largest = (
-        placed.groupBy("band", "component")
-        .count()
-        .groupBy("band")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.count("*").alias("kinds"),
+
+    # Components that lie apart under one key grow together through members of the largest.
+    # All links found are kept as pairs of the components of that time.
+    found = None
+    turn = 0
+    while True:
+        turn += 1
+        apart = save(still_apart(placed, turn), "apart")
+        outside = apart.where("component != largest")
+        pairs = most_similar(
+            outside.select(
+                F.col("node").alias("a"),
+                F.col("leader.node").alias("b"),
+                similarity("bits", "leader.bits").alias("similar"),
+            )
         )
-        .where("kinds > 1")
-    )
-    apart = saved(
-        placed.join(largest, "band")
+        own = apart.select("node", "component").distinct()
+        links = save(
+            confirmed(pairs, sets, threshold)
+            .join(own.select(F.col("node").alias("a"), F.col("component").alias("x")), "a")
+            .join(own.select(F.col("node").alias("b"), F.col("component").alias("y")), "b")
+            .select(F.col("x").alias("a"), F.col("y").alias("b"))
+            .distinct(),
+            "component-links",
+        )
+        found = links if found is None else found.unionByName(links)
+        n_links, n_outside = links.count(), outside.select("component").distinct().count()
+        columns = ["band", "node", "bits", "component"]
+        placed = relabelled(apart.select(*columns), links, save) if n_links else apart.select(*columns)
+        if n_links < LEAST_JOINED * n_outside or not n_links:
+            break
+
+    # The rest: all nodes in question come together under the largest component of the key,
+    # and those outside it are compared with the others.
+    apart = save(
+        still_apart(placed, 0)
         .select("largest", "component", "node", "bits")
         .distinct()
         .join(sets, "node"),
         "apart",
     )
-    left, right = apart.alias("l"), apart.alias("r")
+    left, right = may_have_partner(apart, threshold).alias("l"), apart.alias("r")
     once = (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
     more = (
         left.where("component != largest")
@@ -234,18 +328,12 @@ def group_texts(
         .select(F.col("l.component").alias("a"), F.col("r.component").alias("b"))
         .distinct()
     )
-    merged = components(more)
-
-    groups = (
+    groups = relabelled(
         nodes.select("node", "first_id")
         .join(linked, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(
-            merged.select(F.col("node").alias("component"), F.col("component").alias("merged")),
-            "component",
-            "left",
-        )
-        .select("node", "first_id", F.coalesce("merged", "component").alias("component"))
+        .withColumn("component", F.coalesce("component", "node")),
+        found.unionByName(more),
+        save,
     )
     order = F.struct(F.col("first_id").isNull(), "first_id", "node")
     names = groups.groupBy("component").agg(
@@ -265,15 +353,17 @@ def near_duplicates(
     key: str = "doc_id",
 ) -> DataFrame:
     """Key, `n_shingles`, `component_id` and `kept` of each row; `threshold` is in percent."""
-    rows, groups = group_texts(df, shingle_words, threshold, text, key)
     own = F.col(f"doc.`{key}`")
     component = F.when(F.col("node").isNull(), own).otherwise(F.col("component_id"))
-    return rows.join(groups, "node", "left").select(
-        own.alias(key),
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(own).alias("kept"),
-    )
+    with Scratch(df.sparkSession, "near-duplicates") as scratch:
+        rows, groups = group_texts(df, shingle_words, threshold, text, key, scratch.save)
+        found = rows.join(groups, "node", "left").select(
+            own.alias(key),
+            "n_shingles",
+            component.alias("component_id"),
+            component.eqNullSafe(own).alias("kept"),
+        )
+        return saved(found, "near-duplicates")
 
 
 def without_near_duplicates(
@@ -288,7 +378,9 @@ def without_near_duplicates(
 
     Texts without a word all stay.
     """
-    _, groups = group_texts(df, shingle_words, threshold, text, key)
+    with Scratch(df.sparkSession, "near-duplicates") as scratch:
+        _, groups = group_texts(df, shingle_words, threshold, text, key, scratch.save)
+        keepers = saved(groups.where("keeper").select("node"), "kept-texts")
 
     def compute(texts):
         return {"node": [set_id(shingle_set(word_hashes(t), shingle_words)) for t in texts]}
@@ -299,6 +391,6 @@ def without_near_duplicates(
         named.where("node is not null")
         .groupBy("node")
         .agg(F.min_by("doc", F.struct(own.isNull(), own)).alias("doc"))
-        .join(groups.where("keeper"), "node", "left_semi")
+        .join(keepers, "node", "left_semi")
     )
     return one.select("doc.*").unionByName(named.where("node is null").select("doc.*"))
