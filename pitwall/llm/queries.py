@@ -16,6 +16,7 @@ from pitwall.llm import (
     near_duplicates,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sentencepiece_lattice,
     toxicity,
     warc,
@@ -164,3 +165,25 @@ def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts of the fixed forms, a digest of them, and all spans."""
+    found = secret_scan.scan_secrets(read(spark, folder, "documents"), carry=["doc_id"])
+    forms = secret_scan.LEAST
+
+    def spans(secrets: Column) -> Column:
+        one = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(one, ",")
+
+    fixed = F.filter("secrets", lambda s: s["kind"].isin(*forms))
+    counts = [
+        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in forms
+    ]
+    return found.select(
+        "doc.doc_id",
+        *counts,
+        F.sha2(spans(fixed), 256).alias("base_sha256"),
+        spans(F.col("secrets")).alias("spans"),
+    )
