@@ -177,8 +177,9 @@ def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(one, ",")
 
     fixed = F.filter("secrets", lambda s: s["kind"].isin(*forms))
+    kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in forms
     ]
     return found.select(

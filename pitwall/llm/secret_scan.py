@@ -45,6 +45,8 @@ CONTEXTS = re.compile(
     r"""|://[^\s:/@]+:(?P<login>[^\s:/@]+)@""",
     re.ASCII | re.IGNORECASE,
 )
+# Each match of `assign` or of the contexts holds one of these, in either case.
+HINTS = ("pass", "pwd", "secret", "token", "credential", "api", "auth", "bearer", "://")
 SECRET_BITS = 40.0
 SHORTEST = 8
 
@@ -139,13 +141,15 @@ def guess_bits(value: str) -> float:
 def find_secrets(text: str) -> list[tuple[int, str, int, float | None]]:
     """(start, kind, end, bits) of each secret of a text, by start and kind."""
     found = []
+    low = text.lower()
+    hinted = any(hint in low for hint in HINTS)
     for kind, form in FORMS.items():
-        for match in form.finditer(text):
+        for match in form.finditer(text) if hinted or kind != "assign" else ():
             if len(match[1]) >= LEAST[kind]:
                 found.append((match.start(), kind, match.end(), None))
     known = sorted((start, end) for start, _, end, _ in found)
     at, reach = 0, 0
-    for match in CONTEXTS.finditer(text):
+    for match in CONTEXTS.finditer(text) if hinted else ():
         start, end = match.span("value" if match["value"] else "login")
         while at < len(known) and known[at][0] < end:
             reach = max(reach, known[at][1])
