@@ -6,9 +6,10 @@ The template:
 * a turn of anyone else is `[INST]role`, a line break, `text[/INST]`.
 
 Every turn is first rendered as it is and parsed again.  If the parser does not give back the
-turn, because its text holds one of the four control strings or looks escaped, the text is
-escaped: a backslash goes in after the first character of each control string, before any
-backslashes that stand there already.  The parser takes one backslash away.  Neither a control
+turn, or its text holds one of the four control strings, the text is escaped: a backslash goes in
+after the first character of each control string, before any backslashes that stand there
+already.  The parser takes one backslash away.  So between the control strings of two turns there
+is never another one, which a tokenizer would take for a mark of its own.  Neither a control
 string nor its escaped form can arise across the border of a turn, so the whole transcript
 splits into its turns in one way only.  `identical` confirms this for each conversation.
 
@@ -62,10 +63,10 @@ def parse(formatted: Column) -> Column:
 
 
 def render_safely(role: Column, text: Column) -> Column:
-    """One turn, escaped only if it would not be read back as it is."""
+    """One turn, escaped if it holds a control string or would not be read back as it is."""
     plain = render(role, text)
     same = parse(plain) == F.array(F.struct(role.alias("role"), text.alias("text")))
-    return F.when(same, plain).otherwise(render(role, escape(text)))
+    return F.when(same & ~F.rlike(text, F.lit(FIRST + REST)), plain).otherwise(render(role, escape(text)))
 
 
 def loss_spans(formatted: Column) -> Column:
