@@ -18,7 +18,7 @@ Branches are tried in ASCII order, so the first prefix to reach a place is the b
 
 Texts never meet in one task: the search sees one narrow row per turn, and repaired turns take
 their texts in a join.  Turns without a number come first; turns with one number are ordered by
-role, then by the SHA-256 of role and text.  Null roles and texts count as one space.  Turns
+role, then by a digest of role and text.  Null roles and texts count as one space.  Turns
 without a conversation id form one conversation.  An empty table gives an empty result.
 """
 
@@ -173,7 +173,7 @@ def find_repairs(turns: DataFrame, kind: str) -> DataFrame:
         "conversation",
         "turn",
         "role",
-        F.unhex(F.sha2(F.concat_ws("\n", "role", "text"), 256)).alias("digest"),
+        F.unhex(F.sha2(F.concat_ws("\n", F.length("role"), "role", "text"), 256)).alias("digest"),
         (end == "").alias("blank"),
         (~end.isin(".", "!", "?")).alias("cut"),
         "row",

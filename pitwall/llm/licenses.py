@@ -364,8 +364,8 @@ def find_licenses(df: DataFrame, *, text: str = "text") -> DataFrame:
     phrase = "(?<= )(?:" + "|".join(PHRASES) + ")(?= )"
     keywords = " (?:" + "|".join(k for k in signatures() if k != JOINED) + ") "
     has_phrase = F.col("n_phrases") > 0
-    before_first = F.regexp_extract("words", rf"^(.*?){phrase}", 1)
-    before_last = F.regexp_extract("words", rf"^(.*){phrase}", 1)
+    before_first = F.regexp_extract("words", rf"(?s)^(.*?){phrase}", 1)
+    before_last = F.regexp_extract("words", rf"(?s)^(.*){phrase}", 1)
     phrase_labels = F.array_compact(
         F.array(*[F.when(F.contains("words", F.lit(f" {p} ")), label) for p, label in PHRASES.items()])
     )

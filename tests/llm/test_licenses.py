@@ -1,5 +1,6 @@
 """License notices: made-up texts with overlapping and repeated notices."""
 
+import random
 import re
 
 import pytest
@@ -43,6 +44,23 @@ def test_phrases_are_counted_and_placed(spark):
     assert row.phrase_labels == ["cc-by-nc", "mit"]
 
 
+def test_places_equal_a_plain_count(spark):
+    """Random texts with characters that some tools take for ends of lines or for letters."""
+    rng = random.Random(6)
+    parts = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "x", "é",
+             "a\u2028b", "\u0085", "\u2029x", "😀"]
+    phrases = ["under the mit license", "apache license version 2", "cc by nc"]
+    texts = [" ".join(rng.choices(parts, k=40)) for _ in range(200)]
+    texts += [t + "\u2028" + " \u0085 ".join(phrases) + " " + t for t in texts]
+    for row in find_licenses(documents(spark, texts)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row.doc.text.lower())
+        places = sorted(
+            i for i in range(len(words)) for p in phrases if words[i : i + len(p.split())] == p.split()
+        )
+        ends = (places[0], places[-1]) if places else (None, None)
+        assert (row.n_words, row.n_phrases, row.first_word, row.last_word) == (len(words), len(places), *ends)
+
+
 def test_many_notices_in_one_text(spark):
     row = find_licenses(documents(spark, ["under the MIT license. " * 2000])).first()
     assert (row.n_phrases, len(row.detections), row.labels) == (2000, 2000, ["mit"])
