@@ -139,21 +139,28 @@ def stale_responses(responses: DataFrame) -> DataFrame:
 MAX_TEAM_PAGES = 50
 
 
-def paged_scan(team_pages: DataFrame, max_pages: int = MAX_TEAM_PAGES) -> DataFrame:
-    """Choose the team pages to load.
+def latest_pages(team_pages: DataFrame, max_pages: int = MAX_TEAM_PAGES) -> DataFrame:
+    """The latest usable response of each page below `max_pages`.
 
-    `team_pages` has one row per usable team-page response: `endpoint`, `fetched_at`,
-    `page` and `n_teams` (elements left after the band exclusion).  Per page the latest
-    response counts; the cutoff is the smallest page among 0..max_pages-1 whose latest
-    response is empty (max_pages if none); pages missing from the feed do not stop the scan.
-    Output: page, endpoint, fetched_at, n_teams of the pages below the cutoff.
+    `team_pages` has one row per usable team-page response: `endpoint`, `fetched_at`, `page`
+    and `n_teams` (elements left after the band exclusion).
     """
-    latest = (
+    return (
         team_pages.filter(F.col("page").between(0, max_pages - 1))
         .groupBy("page")
         .agg(F.max_by(F.struct("endpoint", "fetched_at", "n_teams"), "fetched_at").alias("r"))
         .select("page", "r.*")
     )
+
+
+def paged_scan(team_pages: DataFrame, max_pages: int = MAX_TEAM_PAGES) -> DataFrame:
+    """Choose the team pages to load.
+
+    Per page the latest usable response counts.  The cutoff is the smallest page whose latest
+    response is empty (`max_pages` if none); pages missing from the feed do not stop the scan.
+    Output: page, endpoint, fetched_at, n_teams of the pages below the cutoff.
+    """
+    latest = latest_pages(team_pages, max_pages)
     # `latest` has at most `max_pages` rows, so one window over all of them is bounded.
     everything = Window.partitionBy()
     first_empty = F.min(F.when(F.col("n_teams") == 0, F.col("page"))).over(everything)

@@ -15,11 +15,12 @@ events:
 5. merge the newest row per key of the accepted responses into each table, parents first,
 6. record the tokens of the accepted responses last.
 
-Replaying the same responses changes nothing; a run stopped half-way converges when rerun.
+The tables and tokens of a step appear together, in one version of the warehouse.  Replaying the same responses changes nothing; a run stopped half-way converges when rerun.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -48,6 +49,7 @@ from pitwall.sources.tables import (
 
 STEPS_ALL = ("teams", "events", "event_teams", "matches", "rankings", "alliances")
 STEPS_EVENTS = ("event_teams", "matches", "rankings", "alliances")
+BOOTSTRAP_TABLES = ("teams", "events", "matches", "rankings", "alliances")
 _ID = ["endpoint", "fetched_at"]
 
 
@@ -65,6 +67,8 @@ class SyncRun:
     skip_stale: bool = False
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     touched: dict[str, int] = field(default_factory=dict)
+    # Fetch time of the latest usable response per team page.
+    newest_page: dict[str, dt.datetime] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.folder = f"{self.warehouse.root}/_runs/{self.run_id}"
@@ -78,9 +82,11 @@ class SyncRun:
 
     def _in_scope(self, kind: str, ok: DataFrame) -> DataFrame:
         if kind == "teams":
-            pages = team_pages(ok)
-            allowed = C.paged_scan(pages).select(F.col("page").cast("string").alias("param"))
-            return ok.join(allowed, "param", "left_semi")
+            # At most one row per page number.
+            pages = C.latest_pages(team_pages(ok)).collect()
+            cutoff = min((p.page for p in pages if not p.n_teams), default=C.MAX_TEAM_PAGES)
+            self.newest_page = {p.endpoint: p.fetched_at for p in pages}
+            return ok.filter(F.col("param").try_cast("int").between(0, cutoff - 1))
         if kind == "events":
             year = F.col("param").try_cast("int")
             return ok.filter(S.in_season_scope(year, self.as_of_col, self.sync_type))
@@ -90,6 +96,11 @@ class SyncRun:
     # --- one step ---------------------------------------------------------------------------
 
     def step(self, kind: str) -> None:
+        """Load one endpoint kind; its tables and tokens appear together."""
+        with self.warehouse.one_commit():
+            self._load(kind)
+
+    def _load(self, kind: str) -> None:
         ok = responses_of_kind(self.feed.filter(F.col("status") == 200), kind)
         if self.skip_stale:
             ok = C.not_older_than_token(ok, self.warehouse.read("etags"))
@@ -156,13 +167,21 @@ class SyncRun:
     ) -> None:
         """Keep the rejected responses with the violations that reject them.
 
-        A body that does not parse is one violation of rule `invalid_json`.
+        A body that does not parse is one violation of rule `invalid_json`.  Of a team page,
+        readable responses before the newest one are superseded and not reported.
         """
         blocking = violations.filter(F.col("rule").isin(*BLOCKING_RULES))
         unreadable = invalid.withColumn("rule", F.lit("invalid_json"))
         found = blocking.select(*_ID, "pos", "sub", *VIOLATION_COLUMNS).unionByName(
             unreadable, allowMissingColumns=True
         )
+        if kind == "teams" and self.newest_page:
+            newest = self.spark.createDataFrame(
+                list(self.newest_page.items()), "endpoint string, newest timestamp"
+            )
+            found = found.join(F.broadcast(newest), "endpoint", "left").filter(
+                (F.col("rule") == "invalid_json") | (F.col("fetched_at") == F.col("newest"))
+            ).drop("newest")
         found.join(rejected, _ID, "left_semi").write.parquet(
             f"{self.warehouse.root}/_quarantine/{self.run_id}/{kind}"
         )
@@ -255,6 +274,56 @@ def full_sync(spark: SparkSession, data_dir: str, as_of: str | None = None) -> D
     return _job(spark, data_dir, S.SyncType.FULL, STEPS_ALL, as_of)
 
 
+# Stored tables in the order in which reports list them.
+STORED = [t for t in TABLES if t != "etags"] + ["etags"]
+
+
+def needs_full_sync(warehouse: Warehouse) -> bool:
+    """Whether one of the tables that every job starts from is empty."""
+    return any(warehouse.read(t).isEmpty() for t in BOOTSTRAP_TABLES)
+
+
+def start(warehouse: Warehouse, feed: DataFrame, as_of: str) -> bool:
+    """Start on a warehouse: fill it by a full sync if a table is empty; returns whether it did."""
+    if not needs_full_sync(warehouse):
+        return False
+    run_sync(warehouse.spark, feed, warehouse, as_of, S.SyncType.FULL, STEPS_ALL)
+    return True
+
+
+def startup_sync(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Two starts: on an empty warehouse, then on what the first one left."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "startup"))
+    rows = []
+    for number in (1, 2):
+        ran = start(warehouse, responses(spark, data_dir), as_of or DEFAULT_AS_OF)
+        rows += [(number, TABLES[t].folder, ran, warehouse.count(t)) for t in STORED]
+    return spark.createDataFrame(
+        rows, "start int, table_name string, ran_full_sync boolean, rows_after bigint"
+    )
+
+
+def versioned_backfill(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """A backfill with one version per step; the row counts of every version, read afterwards."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "versioned"), keep_history=True)
+    import_tables(spark, data_dir, warehouse)
+    run_sync(spark, responses(spark, data_dir), warehouse, as_of or DEFAULT_AS_OF,
+             S.SyncType.FULL, STEPS_ALL)
+    steps = [None, *(f"sync_{kind}" for kind in STEPS_ALL)]
+    counts: dict[tuple[str, ...], int] = {}
+    rows = []
+    for version, step in zip(warehouse.versions(), steps, strict=True):
+        then = warehouse.at(version)
+        for table in STORED:
+            files = tuple(sorted(then.parts(table).values()))
+            if files not in counts:
+                counts[files] = then.count(table)
+            rows.append((version, step, TABLES[table].folder, counts[files]))
+    return spark.createDataFrame(
+        rows, "version int, step string, table_name string, n_rows bigint"
+    )
+
+
 def quarantine_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Run a backfill and list the responses it rejected with the violations that did it."""
     warehouse = _imported(spark, data_dir, STEPS_ALL)

@@ -3,9 +3,10 @@
 Event-scoped tables are kept in parts: one per season and bucket of event keys, so a refresh
 of a few events reads and rewrites only their parts.  Other tables are one part.
 
-Each write goes to a folder of its own.  A small numbered file then names the folder of every
-part; readers take the file with the highest number.  A write that stops early leaves no such
-file, so the table stays as it was, and untouched parts keep their files.  Two writers that
+Each write goes to a folder of its own.  A small numbered file, the version, then names the
+folder of every part of every table; readers take the version with the highest number.  All
+writes inside `one_commit` appear together with one such file.  A write that stops early leaves
+none, so all tables stay as they were, and untouched parts keep their files.  Two writers that
 start from the same version cannot both finish: the second one fails.
 """
 
@@ -13,10 +14,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import season_of
@@ -72,43 +74,129 @@ def part_of(spec: TableSpec, buckets: int = BUCKETS) -> Column:
     return F.concat_ws("-", season, F.pmod(F.xxhash64(event), F.lit(buckets)))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it is an error if it exists."""
+    fs, p = _hadoop_fs(spark, path)
+    stream = fs.create(p, False)
+    stream.write(text.encode())
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+# What a version names: the folder of each part by table, and notes of the jobs that write.
+State = dict[str, dict]
+
+
 class Warehouse:
-    """The stored tables under one root folder."""
+    """The stored tables under one root folder.
+
+    With `keep_history`, every version stays readable: see `versions` and `at`.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+    def __init__(
+        self, spark: SparkSession, root: str, buckets: int = BUCKETS, keep_history: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self._made: dict[str, set[str]] = {}
+        self.keep_history = keep_history
+        self._made: set[str] = set()
+        self._marked: set[str] = set()
+        # The state that an open commit works on, or that this object is fixed to.
+        self._open: State | None = None
+
+    # --- versions ---------------------------------------------------------------------------
+
+    def versions(self) -> list[int]:
+        """Numbers of all versions, ascending from 0."""
+        return [int(n) for n in names_in(self.spark, f"{self.root}/_versions") if n.isdigit()]
+
+    def _newest(self) -> tuple[int, State]:
+        """Number (-1: none yet) and state of the newest version."""
+        versions = self.versions()
+        return (versions[-1], self._load(versions[-1])) if versions else (-1, {"tables": {}, "notes": {}})
+
+    def _load(self, version: int) -> State:
+        return json.loads(read_text(self.spark, f"{self.root}/_versions/{version:012d}"))
+
+    def _publish(self, version: int, state: State) -> None:
+        """Make `state` the version after `version`, in one rename."""
+        written = f"{self.root}/_versions/_{uuid.uuid4().hex}"
+        write_text(self.spark, written, json.dumps(state))
+        fs, source = _hadoop_fs(self.spark, written)
+        _, target = _hadoop_fs(self.spark, f"{self.root}/_versions/{version + 1:012d}")
+        if fs.exists(target) or not fs.rename(source, target):
+            raise RuntimeError("the tables were written by someone else at the same time")
+
+    def at(self, version: int) -> Warehouse:
+        """The tables as of a version, for reading."""
+        fixed = Warehouse(self.spark, self.root, self.buckets)
+        fixed._open = self._load(version)
+        return fixed
+
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """Writes inside appear together as one version, or not at all.
+
+        Reads of this object see them at once.  Inside another `one_commit`, that one counts.
+        """
+        if self._open is not None:
+            yield
+            return
+        version, self._open = self._newest()
+        try:
+            yield
+            self._publish(version, self._open)
+        finally:
+            self._open = None
+
+    @property
+    def state(self) -> State:
+        return self._newest()[1] if self._open is None else self._open
+
+    def note(self, name: str, value: object) -> None:
+        """Keep a small value with the tables; call it inside `one_commit`."""
+        self._open["notes"][name] = value
+
+    def mark(self) -> str:
+        """Remember the tables as they are now; returns a name for `go_back` and `is_at`."""
+        name = uuid.uuid4().hex
+        tables = self.state["tables"]
+        write_text(self.spark, f"{self.root}/_marks/{name}", json.dumps(tables))
+        self._marked |= {f for parts in tables.values() for f in map(_written_folder, parts.values())}
+        return name
+
+    def go_back(self, mark: str) -> None:
+        """Make the tables what they were at a mark; call it inside `one_commit`."""
+        self._open["tables"] = self._marked_tables(mark)
+
+    def is_at(self, mark: str) -> bool:
+        """Whether no table has been written since a mark."""
+        return self.state["tables"] == self._marked_tables(mark)
+
+    def _marked_tables(self, mark: str) -> dict:
+        return json.loads(read_text(self.spark, f"{self.root}/_marks/{mark}"))
+
+    # --- tables -----------------------------------------------------------------------------
 
     def path(self, table: str) -> str:
         return f"{self.root}/{TABLES[table].folder}"
 
-    def _current(self, table: str) -> tuple[int, dict[str, str]]:
-        """Number of the newest version (0: none) and the folder of each of its parts."""
-        names = [n for n in names_in(self.spark, f"{self.path(table)}/_versions") if n.isdigit()]
-        if not names:
-            return 0, {}
-        fs, p = _hadoop_fs(self.spark, f"{self.path(table)}/_versions/{names[-1]}")
-        stream = fs.open(p)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                stream, "UTF-8"
-            )
-        finally:
-            stream.close()
-        return int(names[-1]), json.loads(text)
-
-    def _switch(self, table: str, version: int, parts: dict[str, str]) -> None:
-        """Make `parts` the version after `version`, in one rename."""
-        folder = f"{self.path(table)}/_versions"
-        fs, written = _hadoop_fs(self.spark, f"{folder}/_{uuid.uuid4().hex}")
-        stream = fs.create(written, False)
-        stream.write(json.dumps(parts).encode())
-        stream.close()
-        _, target = _hadoop_fs(self.spark, f"{folder}/{version + 1:012d}")
-        if fs.exists(target) or not fs.rename(written, target):
-            raise RuntimeError(f"{table} was written by someone else at the same time")
+    def parts(self, table: str) -> dict[str, str]:
+        """The folder of each part of a table."""
+        return self.state["tables"].get(table, {})
+
+    def _set_parts(self, table: str, parts: dict[str, str]) -> None:
+        with self.one_commit():
+            self._open["tables"][table] = parts
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """Stored rows of a table (columns plus audit stamps), or of some of its parts only.
@@ -116,8 +204,7 @@ class Warehouse:
         An absent table reads as empty.
         """
         schema = TABLES[table].stored_schema
-        _, folders = self._current(table)
-        chosen = [f for part, f in folders.items() if parts is None or part in parts]
+        chosen = [f for part, f in self.parts(table).items() if parts is None or part in parts]
         if not chosen:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*chosen)
@@ -125,21 +212,20 @@ class Warehouse:
     def count(self, table: str) -> int:
         return self.read(table).count()
 
-    def _write(self, table: str, df: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder; the folder of each part."""
+    def _write(self, table: str, df: DataFrame) -> tuple[str, dict[str, str]]:
+        """Write rows to a new folder; that folder, and the one of each part."""
         folder = f"{self.path(table)}/{uuid.uuid4().hex}"
         part = part_of(TABLES[table], self.buckets)
         df = df.withColumn(PART, part).hint("rebalance", F.col(PART))
         df.write.partitionBy(PART).parquet(folder)
-        self._made.setdefault(table, set()).add(folder)
+        self._made.add(folder)
         found = [n for n in names_in(self.spark, folder) if n.startswith(f"{PART}=")]
-        return {n.partition("=")[2]: f"{folder}/{n}" for n in found}
+        return folder, {n.partition("=")[2]: f"{folder}/{n}" for n in found}
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Make `df` all rows of a table."""
-        version, _ = self._current(table)
         columns = TABLES[table].stored_schema.fieldNames()
-        self._switch(table, version, self._write(table, df.select(*[F.col(c) for c in columns])))
+        self._set_parts(table, self._write(table, df.select(*[F.col(c) for c in columns]))[1])
 
     def merge(
         self,
@@ -153,7 +239,7 @@ class Warehouse:
 
         Only the parts that `updates` touch are read and written (`parts` may name them when
         the caller already knows them).  If no key is inserted or overwritten, the table keeps
-        its version.
+        its parts.
         """
         spec = TABLES[table]
         key = list(spec.key)
@@ -163,32 +249,41 @@ class Warehouse:
             parts = [row[0] for row in touched.collect()]
         if not parts:
             return 0
-        version, folders = self._current(table)
-        target = self.read(table, parts)
-        if insert_only:
-            merged = insert_if_absent(target, updates, key, as_of)
-        else:
-            merged = upsert(target, updates, key, as_of)
-        # The count of written keys rides along with the write (no extra job).
-        written = Observation(f"merge_{table}")
-        merged = merged.observe(written, F.sum(F.col("_touched").cast("long")).alias("touched"))
-        new = self._write(table, merged.select(*spec.stored_schema.fieldNames()))
-        touched_keys = int(written.get["touched"] or 0)
-        if touched_keys:
-            self._switch(table, version, folders | new)
-        return touched_keys
+        with self.one_commit():
+            target = self.read(table, parts)
+            if insert_only:
+                merged = insert_if_absent(target, updates, key, as_of)
+            else:
+                merged = upsert(target, updates, key, as_of)
+            # Written rows carry whether the merge touched them, which readers of the table skip.
+            folder, new = self._write(
+                table, merged.select(*spec.stored_schema.fieldNames(), "_touched")
+            )
+            if not new:
+                return 0
+            written = self.spark.read.schema("_touched BOOLEAN").parquet(folder)
+            touched_keys = written.filter("_touched").count()
+            if touched_keys:
+                self._set_parts(table, self.parts(table) | new)
+            return touched_keys
 
     def remove_replaced(self) -> None:
-        """Delete folders that this object has written and no current version uses.
+        """Delete folders that this object has written and no version or mark needs.
 
         Call it at the end of a run: rows read before a write come from the older folders.
+        Nothing is deleted while a commit is open.
         """
-        for table, made in self._made.items():
-            _, folders = self._current(table)
-            used = {folder.rpartition("/")[0] for folder in folders.values()}
-            for folder in made - used:
-                remove_own_folder(self.spark, folder)
-            made &= used
+        if self._open is not None or self.keep_history:
+            return
+        tables = self.state["tables"]
+        used = {_written_folder(f) for parts in tables.values() for f in parts.values()}
+        for folder in self._made - used - self._marked:
+            remove_own_folder(self.spark, folder)
+        self._made &= used | self._marked
+
+
+def _written_folder(part_folder: str) -> str:
+    return part_folder.rpartition("/")[0]
 
 
 def import_tables(
@@ -198,8 +293,9 @@ def import_tables(
 
     A table with no file starts empty.
     """
-    for name in tables or TABLES:
-        spec = TABLES[name]
-        df = read_parquet(spark, f"{source_dir.rstrip('/')}/{spec.folder}.parquet",
-                          spec.stored_schema)
-        warehouse.replace(name, df)
+    with warehouse.one_commit():
+        for name in tables or TABLES:
+            spec = TABLES[name]
+            df = read_parquet(spark, f"{source_dir.rstrip('/')}/{spec.folder}.parquet",
+                              spec.stored_schema)
+            warehouse.replace(name, df)

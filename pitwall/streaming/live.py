@@ -1,19 +1,27 @@
 """Live refresh as a Structured Streaming job.
 
-Responses are read as they land, and `foreachBatch` applies them as live syncs: one for each
-UTC day on which rows of the batch landed, days ascending, with the day's latest landing time
-as the instant that decides which events are live.  The result does not depend on how the rows
-of a day are cut into files.  Progress is kept in the stream's checkpoint; the only other state
-is the stored tables and their change tokens, so no state store or watermark is needed.
+Responses are read as they land, and `foreachBatch` applies them as live syncs: one for each UTC
+day of landing, days ascending, with the day's latest landing time as the instant that decides
+which events are live.  The result depends neither on how the rows of a day are cut into files
+nor on how they fall into micro-batches:
+
+* rows are kept by landing day beside the tables;
+* the tables are remembered as they were before each day;
+* a micro-batch with rows of a day goes back to that state and applies the whole day again, and
+  the days after it, if there are any.
+
+So a match that lands before its roster gets its teams as soon as the roster lands that day.  All
+of this appears in one version of the warehouse: a reader sees a micro-batch whole or not at all,
+and a replay after a failure ends with the same tables.  If another job has written the tables in
+between, its rows stay, and days start anew from there.
 
 A response that was fetched before the one whose token is stored for its endpoint is ignored.
-Replaying a batch after a failure gives the same tables: responses that were applied are
-skipped as unchanged, and the others are applied with the same values at the same instant.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,46 +30,81 @@ from pitwall.functions.columns import event_is_active, utc_date
 from pitwall.operators import scope as S
 from pitwall.plans.inputs import read_responses_stream
 from pitwall.plans.sync import STEPS_EVENTS, run_sync
-from pitwall.schemas import KIND_TABLES, TABLES
+from pitwall.schemas import EVENT_KINDS, KIND_TABLES, RESPONSES_DDL, TABLES
 from pitwall.session import new_work_dir
-from pitwall.sources.tables import Warehouse, import_tables
+from pitwall.sources.feed import RESPONSE_COLUMNS, responses_of_kind
+from pitwall.sources.tables import Warehouse, import_tables, names_in
 
 LIVE_INTERVAL = "7 minutes"
 LIVE_TABLES = [t for kind in STEPS_EVENTS for t in KIND_TABLES[kind]] + ["etags"]
+# The note beside the tables that holds the landing days.
+DAYS = "landing_days"
 
 
-def live_days(batch: DataFrame, events: DataFrame) -> list[tuple[dt.date, str]]:
-    """Landing days of a batch on which some event is live, ascending, each with its instant.
+def keep_by_day(batch: DataFrame, folder: str) -> dict[str, dict]:
+    """Write the usable event responses of a batch by landing day.
 
-    The instant is the day's latest landing time, as text in UTC.  A live sync never changes
-    the events, so all days are judged in one job.
+    Returns per day (as text) the latest landing time of any row, in microseconds (`latest`),
+    and the folders of its rows (`rows`).
     """
-    days = batch.groupBy(utc_date(F.col("landed_at")).alias("day")).agg(
-        F.max("landed_at").alias("as_of")
-    )
-    live = (F.col("year") == F.year(F.col("day"))) & event_is_active(
-        F.col("as_of"), "start_date", "end_date", "timezone"
-    )
-    found = (
-        days.join(events.select("year", "start_date", "end_date", "timezone"), live, "left_semi")
-        .select("day", F.unix_micros("as_of").alias("micros"))
-        .orderBy("day")
-    )
-    start = dt.datetime(1970, 1, 1)
-    return [
-        (row["day"], (start + dt.timedelta(microseconds=row["micros"])).isoformat(" "))
-        for row in found.collect()
-    ]
+    day = utc_date(F.col("landed_at")).cast("string").alias("day")
+    ok = responses_of_kind(batch.filter(F.col("status") == 200), EVENT_KINDS)
+    ok.select(*RESPONSE_COLUMNS, day).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    latest = batch.groupBy(day).agg(F.unix_micros(F.max("landed_at")).alias("latest")).collect()
+    written = names_in(batch.sparkSession, folder)
+    return {
+        row.day: {
+            "latest": row.latest,
+            "rows": [f"{folder}/day={row.day}"] if f"day={row.day}" in written else [],
+        }
+        for row in latest
+    }
+
+
+def live_days(spark: SparkSession, days: dict[str, dict], events: DataFrame) -> set[str]:
+    """The days on which some event is live at the latest landing time.
+
+    A live sync never changes the events, so all days are judged in one job.
+    """
+    rows = [(day, found["latest"]) for day, found in days.items()]
+    at = F.timestamp_micros("latest")
+    live = (F.col("year") == F.year(at)) & event_is_active(at, "start_date", "end_date", "timezone")
+    dates = events.select("year", "start_date", "end_date", "timezone")
+    known = F.broadcast(spark.createDataFrame(rows, "day string, latest long"))
+    return {row.day for row in dates.join(known, live).select("day").distinct().collect()}
 
 
 def apply_live_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
-    """Apply landed responses as live syncs, one for each landing day.
+    """Apply landed responses, together with all rows that landed on the same days before.
 
-    Rows that land while no event is live change nothing.
+    Days on which no event is live change nothing.
     """
-    for day, as_of in live_days(batch, warehouse.read("events")):
-        landed = batch.filter(utc_date(F.col("landed_at")) == F.lit(day))
-        run_sync(spark, landed, warehouse, as_of, S.SyncType.LIVE, STEPS_EVENTS, skip_stale=True)
+    landed = keep_by_day(batch, f"{warehouse.root}/_landed/{uuid.uuid4().hex}")
+    if not landed:
+        return
+    with warehouse.one_commit():
+        note = warehouse.state["notes"].get(DAYS)
+        days = note["days"] if note and warehouse.is_at(note["after"]) else {}
+        for day, new in landed.items():
+            known = days.setdefault(day, {"latest": new["latest"], "rows": []})
+            known["latest"] = max(known["latest"], new["latest"])
+            known["rows"] = known["rows"] + new["rows"]
+        again = sorted(day for day in days if day >= min(landed))
+        applied = [day for day in again if "before" in days[day]]
+        if applied:
+            warehouse.go_back(days[applied[0]]["before"])
+        live = live_days(spark, {day: days[day] for day in again}, warehouse.read("events"))
+        mark = warehouse.mark()
+        for day in again:
+            days[day]["before"] = mark
+            if day in live and days[day]["rows"]:
+                rows = spark.read.schema(RESPONSES_DDL).parquet(*days[day]["rows"])
+                at = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=days[day]["latest"])
+                run_sync(spark, rows, warehouse, at.isoformat(" "), S.SyncType.LIVE, STEPS_EVENTS,
+                         skip_stale=True)
+                mark = warehouse.mark()
+        warehouse.note(DAYS, {"days": days, "after": mark})
+    warehouse.remove_replaced()
 
 
 def start_live_stream(

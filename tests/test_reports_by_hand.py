@@ -189,7 +189,11 @@ def test_quarantine_report_counts_each_response_once(spark, folder):
     over = {"start_date": dt.date(2026, 2, 1), "end_date": dt.date(2026, 2, 2)}
     path = folder(
         [response("/event/2026abc/matches", games + games, 0, "A"), response("/teams/0", [team(1)], 0, "B"),
-         response("/event/2026abc/alliances", "[{", 1, "C", raw=True)],
+         response("/event/2026abc/alliances", "[{", 1, "C", raw=True),
+         # a page with nothing but a broken response, and one whose broken rows were mended later
+         response("/teams/1", "[{", 0, "D", raw=True), response("/teams/2", [team(2), team(2)], 0, "E"),
+         response("/teams/2", [team(2)], 5, "F"), response("/teams/3", [], 0, "G"),
+         response("/teams/4", "[{", 0, "H", raw=True)],
         events=[{"key": "2026abc", "year": 2026} | over],
     )
     found = {r.endpoint: r for r in sync.quarantine_report(spark, path).collect()}
@@ -197,7 +201,8 @@ def test_quarantine_report_counts_each_response_once(spark, folder):
     assert (repeated.n_violations, repeated.rules) == (3, ["primary_key"])
     assert sorted(v.row_key for v in repeated.violations) == ["2026abc_qm1", "2026abc_qm1|blue", "2026abc_qm1|red"]
     assert found["/event/2026abc/alliances"].rules == ["invalid_json"]
-    assert len(found) == 2
+    assert found["/teams/1"].rules == ["invalid_json"]
+    assert len(found) == 3
 
 
 def game(n, red, blue, event_key="2026abc", level="qm"):

@@ -64,7 +64,7 @@ def test_a_stop_during_a_write_keeps_the_table(spark, monkeypatch, table):
         raise RuntimeError("made-up stop after the files are written")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "_switch", stop)
+        patch.setattr(Warehouse, "_publish", stop)
         with pytest.raises(RuntimeError):
             wh.merge(table, rows(spark, table, {column: "2026d"}), S.as_of_column(AS_OF))
     assert keys(wh, table) == ["2026a", "2026b", "2026c"]
@@ -75,10 +75,47 @@ def test_a_stop_during_a_write_keeps_the_table(spark, monkeypatch, table):
 def test_two_writers_from_one_version_cannot_both_finish(spark):
     wh = Warehouse(spark, new_work_dir(spark, "storage"))
     wh.replace("teams", rows(spark, "teams", {"key": "frc1"}))
-    version, parts = wh._current("teams")
-    wh._switch("teams", version, parts)
+    other = Warehouse(spark, wh.root)
     with pytest.raises(RuntimeError):
-        wh._switch("teams", version, parts)
+        with wh.one_commit():
+            other.replace("teams", rows(spark, "teams", {"key": "frc2"}))
+            wh.replace("teams", rows(spark, "teams", {"key": "frc3"}))
+    assert keys(wh, "teams") == ["frc2"]
+
+
+def test_merges_without_rows(spark):
+    """Also into a table without rows, again and again."""
+    wh = Warehouse(spark, new_work_dir(spark, "storage"))
+    none = rows(spark, "teams", {"key": "frc1"}).limit(0)
+    for _ in range(30):
+        assert wh.merge("teams", none, S.as_of_column(AS_OF), parts=["all"]) == 0
+    assert wh.count("teams") == 0
+
+
+def test_tables_of_a_step_appear_together(spark, monkeypatch):
+    """A stop between two tables shows none of them; a rerun ends with all."""
+    wh = seed(spark)
+    wh.keep_history = True
+    matches = [match(EVENT, 1, side(10, TEAMS[:3]), side(20, TEAMS[3:]))]
+    resp = feed(spark, [response(f"/event/{EVENT}/matches", matches, 0, "A")])
+    before = wh.versions()
+    merge = Warehouse.merge
+
+    def stop(self, table, *args, **kwargs):
+        if table == "match_alliance_teams":
+            assert self.count("matches") == 1 and Warehouse(spark, wh.root).count("matches") == 0
+            raise RuntimeError("made-up stop between two tables")
+        return merge(self, table, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "merge", stop)
+        with pytest.raises(RuntimeError):
+            run_sync(spark, resp, wh, AS_OF, S.SyncType.LIVE, ("matches",))
+    assert wh.versions() == before and wh.count("matches") == 0
+    run_sync(spark, resp, wh, AS_OF, S.SyncType.LIVE, ("matches",))
+    assert [wh.count(t) for t in ("matches", "match_alliances", "match_alliance_teams", "etags")] == [1, 2, 6, 1]
+    old = wh.at(before[-1])
+    assert [old.count(t) for t in ("teams", "matches", "etags")] == [6, 0, 0]
 
 
 def test_a_sync_leaves_no_intermediate_results(spark):

@@ -134,3 +134,29 @@ def test_responses_older_than_an_imported_token_are_ignored(spark, tmp_path):
     run_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
     assert wh.count("matches") == 0
     assert {r.etag for r in wh.read("etags").where(f"endpoint = '{url}'").collect()} == {"NEW"}
+
+
+def test_a_day_may_be_cut_in_any_way(spark, tmp_path):
+    """One row a file and a trigger, matches before their roster, an earlier day last."""
+    rows = [*DAYS[0][::-1], DAYS[1][0]]
+    whole, cut = seed(spark), seed(spark)
+    for wh in (whole, cut):
+        wh.replace("event_teams", wh.read("event_teams").limit(0))
+    land(str(tmp_path / "whole"), [rows])
+    run_stream(spark, str(tmp_path / "whole"), whole, str(tmp_path / "c1"))
+    assert whole.count("match_alliance_teams") == 12
+    for at in (0, 2, 1):
+        land(str(tmp_path / "cut"), [[rows[at]]])
+        run_stream(spark, str(tmp_path / "cut"), cut, str(tmp_path / "c2"))
+    assert snapshot(cut) == snapshot(whole)
+
+
+def test_rows_of_other_jobs_stay(spark, tmp_path):
+    wh = seed(spark)
+    land(str(tmp_path / "landing"), [DAYS[0][:1]])
+    run_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
+    new = spark.createDataFrame([("2026other", "frc1")], "event_key string, team_key string")
+    wh.merge("event_teams", new, S.as_of_column("2026-03-01 12:00:00"), insert_only=True)
+    land(str(tmp_path / "landing"), [DAYS[0][1:]])
+    run_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
+    assert (wh.count("event_teams"), wh.count("matches")) == (7, 1)
