@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import alliance_order as _alliance_order
 from pitwall.functions.columns import endpoint_pattern
 from pitwall.operators import ratings as R
+from pitwall.operators import schedule as C
 from pitwall.operators import scope as S
 from pitwall.operators import stats as A
 from pitwall.operators import views as V
+from pitwall.operators.breakdowns import breakdown_profile as _breakdown_profile
 from pitwall.operators.positions import ordered_positions
 from pitwall.operators.reshape import union_all as _union_all
 from pitwall.plans.inputs import as_of_or_default, stored
@@ -191,3 +193,23 @@ def season_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(stored(spark, data_dir, t)
           for t in ("events", "matches", "match_alliances", "match_alliance_teams"))
     )
+
+
+def event_schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per team and hour of each event, and how close together they are."""
+    return C.event_schedule_load(
+        stored(spark, data_dir, "matches"), stored(spark, data_dir, "match_alliance_teams")
+    )
+
+
+def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of each team to end among the first eight, from half of the event's matches."""
+    return C.rank_forecast(
+        *(stored(spark, data_dir, t)
+          for t in ("matches", "match_alliances", "match_alliance_teams", "rankings"))
+    )
+
+
+def breakdown_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the score breakdowns per season, with their values and who won with them."""
+    return _breakdown_profile(stored(spark, data_dir, "match_alliances"))

@@ -8,6 +8,8 @@ import json
 from pitwall.schemas import RESPONSES_DDL
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+# Stamps of stored rows.
+CREATED = dt.datetime(2026, 1, 1)
 
 
 def at(minutes: int) -> dt.datetime:

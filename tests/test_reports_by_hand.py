@@ -6,33 +6,8 @@ import datetime as dt
 
 import pytest
 
-from feed_builder import at, event, feed, match, response, side, team
+from feed_builder import CREATED, at, event, match, response, side, team
 from pitwall.plans import checks, feed_reports, maintenance, stored_reports, sync
-from pitwall.schemas import TABLES
-
-CREATED = dt.datetime(2026, 1, 1)
-
-
-@pytest.fixture
-def folder(spark, tmp_path):
-    """Writes a feed and stored rows as a data folder; rows fill only the columns they name."""
-
-    def write(responses, **stored):
-        feed(spark, responses).write.parquet(f"{tmp_path}/responses.parquet")
-        for table, rows in stored.items():
-            spec = TABLES[table]
-            full = [
-                dict.fromkeys(spec.stored_schema.fieldNames())
-                | {"created_at": CREATED, "updated_at": CREATED}
-                | row
-                for row in rows
-            ]
-            spark.createDataFrame(full, spec.stored_schema).write.parquet(
-                f"{tmp_path}/{spec.folder}.parquet"
-            )
-        return str(tmp_path)
-
-    return write
 
 
 def rows(df, *columns):
