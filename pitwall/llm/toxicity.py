@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from pitwall.llm.components import saved
 from pitwall.llm.texts import map_texts
 
 INSULTS = """
@@ -78,9 +79,11 @@ PRIOR = {
 }
 PRIOR_BIAS, PRIOR_STRENGTH = -3.0, 1.0
 NEGATION_REACH = 4
-# A learned insult has this share of its texts labelled toxic, follows at least so many
-# different words there, and is among the most frequent of its kind.
-LEARNED_SHARE, LEARNED_CONTEXTS, MAX_LEARNED = 0.8, 5, 20_000
+# A learned insult has this share of its texts labelled toxic and follows at least so many
+# different words there.
+LEARNED_SHARE, LEARNED_CONTEXTS = 0.8, 5
+# Up to this number, learned insults are sent to every task; beyond it, they are joined.
+SHARED_INSULTS = 200_000
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[.!?;\n]+")
@@ -149,8 +152,8 @@ GRAMMAR = REPORT.then(NEGATION, ALPHABET).then(TARGET, ALPHABET)
 PATTERNS = tuple(PRIOR)
 
 
-def learn_insults(labelled: DataFrame, *, text: str = "text", label: str = "label") -> list[str]:
-    """Further insults, from rows of (text, label); at most MAX_LEARNED."""
+def learn_insults(labelled: DataFrame, *, text: str = "text", label: str = "label") -> DataFrame:
+    """Further insults (`word`), from rows of (text, label)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,10 +187,14 @@ def learn_insults(labelled: DataFrame, *, text: str = "text", label: str = "labe
             F.bit_count(F.bit_or("after")).alias("contexts"),
         )
         .where((F.col("hits") >= LEARNED_SHARE * F.col("n")) & (F.col("contexts") >= LEARNED_CONTEXTS))
-        .orderBy(F.desc("hits"), "word")
-        .limit(MAX_LEARNED)
     )
-    return [row.word for row in found.collect()]
+    return saved(found.select("word"), "insults")
+
+
+def words_and_triggers(insults: Iterable[str]) -> tuple[dict[str, str], frozenset[str]]:
+    """The class of every listed word, and the words without which no pattern can match."""
+    classes = dict.fromkeys(insults, "insult") | CLASSES
+    return classes, frozenset(w for w, kind in classes.items() if kind in ("insult", "threat"))
 
 
 def match(text: str | None, classes: dict[str, str], triggers: frozenset[str]) -> int:
@@ -203,23 +210,48 @@ def match(text: str | None, classes: dict[str, str], triggers: frozenset[str]) -
     return sum(1 << i for i, pattern in enumerate(PATTERNS) if pattern in found)
 
 
+def with_own_insults(df: DataFrame, insults: DataFrame, text: str) -> DataFrame:
+    """Each row with `_read`: its text and those of its words that are among `insults`."""
+    rows = saved(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+
+    def words(texts: list[str | None]) -> dict[str, list]:
+        return {"words": [sorted(set(WORD.findall((t or "").lower()))) for t in texts]}
+
+    own = (
+        map_texts(rows, [("words", "array<string>")], words, text=text, carry=["_row"])
+        .select("doc._row", F.explode("words").alias("word"))
+        .join(insults, "word", "left_semi")
+        .groupBy("_row")
+        .agg(F.collect_list("word").alias("_own"))
+    )
+    read = F.struct(F.col(f"`{text}`").alias("text"), F.col("_own").alias("insults")).alias("_read")
+    return rows.join(own, "_row", "left").select(*[F.col(f"`{c}`") for c in df.columns], read)
+
+
 def patterns(
     df: DataFrame,
-    insults: Iterable[str] = (),
+    insults: DataFrame | None = None,
     *,
     text: str = "text",
     carry: Iterable[str] | None = None,
 ) -> DataFrame:
     """Each row with `patterns`, the bit mask of the patterns in its whole text.
 
-    `insults` are words that count as insults beside the listed ones.
+    `insults` has words (`word`) that count as insults beside the listed ones.
     """
-    classes = dict.fromkeys(insults, "insult") | CLASSES
-    triggers = frozenset(w for w, kind in classes.items() if kind in ("insult", "threat"))
-    shared = df.sparkSession.sparkContext.broadcast((classes, triggers))
+    fields = [("patterns", "int")]
+    if insults is not None and insults.count() > SHARED_INSULTS:
+
+        def compute_own(rows: list[dict]) -> dict[str, list]:
+            return {"patterns": [match(r["text"], *words_and_triggers(r["insults"] or [])) for r in rows]}
+
+        read = with_own_insults(df, insults, text)
+        return map_texts(read, fields, compute_own, text="_read", carry=carry or df.columns)
+    words = [row.word for row in insults.collect()] if insults is not None else []
+    shared = df.sparkSession.sparkContext.broadcast(words_and_triggers(words))
     return map_texts(
         df,
-        [("patterns", "int")],
+        fields,
         lambda texts: {"patterns": [match(t, *shared.value) for t in texts]},
         text=text,
         carry=carry,

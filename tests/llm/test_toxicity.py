@@ -38,14 +38,19 @@ def test_composition_equals_one_after_the_other():
                 assert toxicity.GRAMMAR.read(word) == parts
 
 
-def test_learned_insults_and_weights(spark):
+def test_learned_insults_and_weights(spark, monkeypatch):
     rows = [(f"{prose(i, 30)} blorgh {prose(-i, 30)}" if i % 4 == 0 else prose(i, 60), int(i % 4 == 0))
             for i in range(200)]
     rows += [("a copy with the word zzyx", 1)] * 30
     labelled = spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, label int")
     learned = toxicity.learn_insults(labelled)
-    assert "blorgh" in learned and "zzyx" not in learned
+    words = {row.word for row in learned.collect()}
+    assert "blorgh" in words and "zzyx" not in words
     found = toxicity.patterns(labelled, learned)
+    with monkeypatch.context() as patch:  # the same when there are too many words to share
+        patch.setattr(toxicity, "SHARED_INSULTS", 0)
+        joined = toxicity.patterns(labelled, learned)
+        assert sorted(joined.collect(), key=repr) == sorted(found.collect(), key=repr)
     weights = toxicity.fit(toxicity.patterns(labelled, learned, carry=["label"]).selectExpr("patterns", "doc.label"))
     scores = {r.patterns: r.score for r in found.withColumn("score", toxicity.score(weights)).collect()}
     assert scores[1] > 0.5 > scores[0]
