@@ -5,15 +5,17 @@ is still found where single words were replaced.  The seeds of every document ar
 among those of the benchmark.  Around each shared seed, the two texts are aligned word by
 word: they overlap if, in some stretch of STRETCH words (or the whole benchmark text, if it
 is shorter), at least MIN_EQUAL of the words are equal.  The masks together find every
-stretch of 16 words with up to three replaced ones, wherever those stand.
+stretch of 16 words with up to three replaced ones, wherever those stand.  A shorter benchmark
+text is cut into one more piece than words may be replaced, so one piece always stays whole; each
+piece is a seed that ignores the rest.
 
 The benchmark is a stated set of queries against all documents.  It is indexed in blocks of
 bounded size, each of which passes over the documents once; one block holds several million
 words.  Nothing is shuffled.
 
 Words are compared without regard to the case of A-Z.  Null and empty texts overlap with
-nothing, and neither do benchmark texts of fewer words than the shortest mask.  Repeated
-rows are reported alike.  Without benchmark rows nothing overlaps.
+nothing.  Benchmark texts of fewer than `least_words` words are left out (by default none).
+Repeated rows are reported alike.  Without benchmark rows nothing overlaps.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -35,22 +38,35 @@ INDEX_CHARS = 1 << 24
 FILTER_BITS = 26
 
 
-def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the hash of the window that starts at each word."""
-    for number, mask in enumerate(MASKS):
-        starts = max(words.size - len(mask) + 1, 0)
-        value = np.full(starts, number, np.uint64)
-        for offset, counts in enumerate(mask):
-            if counts == "1":
-                value = (value ^ words[offset : offset + starts]) * GOLDEN
-                value ^= value >> np.uint64(29)
-        yield mix(value)
+def seed(words: np.ndarray, mask: str) -> np.ndarray:
+    """The hash of the words that a mask counts, for the window that starts at each word."""
+    starts = max(words.size - len(mask) + 1, 0)
+    value = np.full(starts, int(mask, 2), np.uint64)
+    for offset, counts in enumerate(mask):
+        if counts == "1":
+            value = (value ^ words[offset : offset + starts]) * GOLDEN
+            value ^= value >> np.uint64(29)
+    return mix(value)
+
+
+def benchmark_seeds(words: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Masks with the seeds of a benchmark text and where each stands."""
+    if words.size >= STRETCH:
+        for mask in MASKS:
+            values = seed(words, mask)
+            yield mask, values, np.arange(values.size)
+    elif words.size:
+        replaced = words.size - ceil(MIN_EQUAL * words.size)
+        for piece in np.array_split(np.arange(words.size), replaced + 1):
+            mask = "1" * piece.size
+            yield mask, seed(words[piece], mask), piece[:1]
 
 
 @dataclass
 class BenchmarkIndex:
     """Seeds in ascending order, where each stands, and the words of the texts."""
 
+    masks: list[str]
     keys: list
     texts: list[np.ndarray]
     seeds: np.ndarray
@@ -61,11 +77,11 @@ class BenchmarkIndex:
     @classmethod
     def build(cls, keys: list, texts: list[str | None]) -> BenchmarkIndex:
         words = [word_hashes(t) for t in texts]
-        found = [
-            (values, np.full(values.size, item), np.arange(values.size))
-            for item, text in enumerate(words)
-            for values in seeds(text)
-        ]
+        masks, found = set(), []
+        for item, text in enumerate(words):
+            for mask, values, at in benchmark_seeds(text):
+                masks.add(mask)
+                found.append((values, np.full(values.size, item), at))
         value, item, position = (
             np.concatenate([np.zeros(0, kind), *(f[i] for f in found)]).astype(kind)
             for i, kind in enumerate((np.uint64, np.int64, np.int64))
@@ -74,13 +90,14 @@ class BenchmarkIndex:
         known = np.zeros(1 << FILTER_BITS, bool)
         known[(value & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)] = True
         known = np.packbits(known, bitorder="little")
-        return cls(keys, words, value[order], item[order], position[order], known)
+        return cls(sorted(masks), keys, words, value[order], item[order], position[order], known)
 
     def overlaps(self, text: str | None) -> list[dict]:
         """The benchmark texts that overlap with a text, each at its best alignment."""
         words = word_hashes(text)
-        shifts = []
-        for values in seeds(words):
+        shifts = [(np.zeros(0, np.int64),) * 2]
+        for mask in self.masks:
+            values = seed(words, mask)
             at = np.flatnonzero(in_bit_set(self.known, values, FILTER_BITS))
             first = np.searchsorted(self.seeds, values[at], "left")
             times = np.searchsorted(self.seeds, values[at], "right") - first
@@ -107,11 +124,15 @@ class BenchmarkIndex:
         return list(best.values())
 
 
-def index_blocks(benchmark: DataFrame, text: str, key: str) -> Iterator[BenchmarkIndex]:
+def index_blocks(
+    benchmark: DataFrame, text: str, key: str, least_words: int
+) -> Iterator[BenchmarkIndex]:
     """The benchmark as indexes of about INDEX_CHARS characters each."""
     texts = benchmark.select(F.col(key), F.col(text).cast("string").alias("text")).dropna(
         subset=["text"]
     )
+    if least_words > 1:
+        texts = texts.where(F.size(F.split(F.trim("text"), r"[ \t-\r]+")) >= least_words)
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // INDEX_CHARS
     for block in range(blocks):
@@ -139,6 +160,7 @@ def find_overlaps(
     text: str = "text",
     item_text: str = "text",
     item_key: str = "item_id",
+    least_words: int = 1,
     carry: Iterable[str] | None = None,
 ) -> DataFrame:
     """One row per document and benchmark text that overlap.
@@ -149,7 +171,7 @@ def find_overlaps(
     kind = benchmark.schema[item_key].dataType.simpleString()
     found = [
         overlaps_with(df, index, kind, text, carry).select("doc", F.inline("overlaps"))
-        for index in index_blocks(benchmark, item_text, item_key)
+        for index in index_blocks(benchmark, item_text, item_key, least_words)
     ]
     return reduce(DataFrame.unionByName, found)
 
@@ -161,9 +183,10 @@ def without_overlaps(
     text: str = "text",
     item_text: str = "text",
     item_key: str = "item_id",
+    least_words: int = 1,
 ) -> DataFrame:
     """The rows of the input that overlap with no benchmark text."""
     kind = benchmark.schema[item_key].dataType.simpleString()
-    for index in index_blocks(benchmark, item_text, item_key):
+    for index in index_blocks(benchmark, item_text, item_key, least_words):
         df = overlaps_with(df, index, kind, text, None).where("size(overlaps) = 0").select("doc.*")
     return df
