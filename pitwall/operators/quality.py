@@ -132,11 +132,47 @@ def check_rows(tagged: DataFrame, table: str, rules: tuple[str, ...]) -> DataFra
     return out
 
 
-def check_primary_keys(tagged: DataFrame, table: str) -> DataFrame:
-    """Primary keys listed more than once within one response."""
+def may_repeat_keys(kind: str) -> Column:
+    """Whether a parsed document (`doc`) of a kind may list a primary key twice.
+
+    True for every document that does, and for few others.  It is decided inside the document,
+    so that only the rows of these few have to be brought together and counted.
+    """
+
+    def repeated(values: Column) -> Column:
+        return F.size(F.array_distinct(values)) < F.size(values)
+
+    def names(alliance: Column, position: Column) -> Column:
+        return F.coalesce(alliance["name"], F.concat(F.lit("Alliance "), position + 1))
+
+    if kind == "teams":
+        found = repeated(F.transform("doc", lambda t: t["key"]))
+    elif kind == "matches":
+        found = repeated(F.transform("doc", lambda m: m["key"])) | F.exists(
+            "doc",
+            lambda m: repeated(m["alliances"]["red"]["team_keys"])
+            | repeated(m["alliances"]["blue"]["team_keys"]),
+        )
+    elif kind == "rankings":
+        found = repeated(F.transform("doc.rankings", lambda r: r["team_key"]))
+    elif kind == "alliances":
+        found = repeated(F.transform("doc", names)) | F.exists("doc", lambda a: repeated(a["picks"]))
+    else:
+        found = F.lit(True)
+    return F.coalesce(found, F.col("doc").isNotNull())
+
+
+def check_primary_keys(
+    tagged: DataFrame, table: str, suspects: DataFrame | None = None
+) -> DataFrame:
+    """Primary keys listed more than once within one response.
+
+    `suspects` (endpoint, fetched_at) holds every response that lists one twice; without it, all
+    are looked at.
+    """
     spec = TABLES[table]
     key = list(spec.key)
-    complete = tagged
+    complete = tagged if suspects is None else tagged.join(suspects, _ID, "left_semi")
     for k in key:
         complete = complete.filter(F.col(k).isNotNull())
     counts = complete.groupBy("endpoint", "fetched_at", *key).agg(
@@ -237,15 +273,22 @@ def check_foreign_keys(
         known = now
 
 
-def own_violations(tagged_by_table: Mapping[str, DataFrame], rules: tuple[str, ...]) -> DataFrame:
-    """Violations that a response shows by itself (all but references), each once."""
+def own_violations(
+    tagged_by_table: Mapping[str, DataFrame],
+    rules: tuple[str, ...],
+    suspects: DataFrame | None = None,
+) -> DataFrame:
+    """Violations that a response shows by itself (all but references), each once.
+
+    `suspects` holds every response that may list a primary key twice (None: any may).
+    """
     out = None
     for table, tagged in tagged_by_table.items():
         # Roster rows hold nothing but their key, which their load has checked.
         own = tuple(r for r in rules if table != "event_teams" or r not in ("required", "primary_key"))
         parts = [check_rows(tagged, table, own)] if set(own) & set(ROW_RULES) else []
         if "primary_key" in own:
-            parts.append(check_primary_keys(tagged, table))
+            parts.append(check_primary_keys(tagged, table, suspects))
         for part in parts:
             out = part if out is None else out.unionByName(part)
     return once(out)

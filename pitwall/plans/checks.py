@@ -7,6 +7,7 @@ work folder, and every check reads the columns it needs from there.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,22 @@ def tagged_tables(
     return {t: out[t] for t in TABLES if t in out}
 
 
-def _tagged(spark: SparkSession, data_dir: str, keep: Keeper) -> dict[str, DataFrame]:
+def repeating_responses(parsed: dict[str, DataFrame]) -> DataFrame:
+    """The responses (endpoint, fetched_at) that may list a primary key twice."""
+    parts = [
+        rows.filter(F.col("is_valid") & Q.may_repeat_keys(kind)).select(*_ID)
+        for kind, rows in parsed.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def _tagged(
+    spark: SparkSession, data_dir: str, keep: Keeper
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Tagged rows of the feed per table, and the responses that may repeat a key."""
     parsed = parse_feed(responses(spark, data_dir), keep)
-    return tagged_tables(parsed, stored(spark, data_dir, "event_teams"))
+    suspects = keep(repeating_responses(parsed), "suspects")
+    return tagged_tables(parsed, stored(spark, data_dir, "event_teams")), suspects
 
 
 def _keeper(spark: SparkSession) -> Keeper:
@@ -87,15 +101,17 @@ def _keeper(spark: SparkSession) -> Keeper:
 
 def all_violations(
     tagged: dict[str, DataFrame],
+    suspects: DataFrame,
     invalid: DataFrame,
     stored_rows: Callable[[str], DataFrame],
     keep: Keeper,
 ) -> tuple[DataFrame, DataFrame]:
     """Violations of every rule, and the responses (endpoint, fetched_at) they reject.
 
-    `invalid` are responses that are rejected because their body does not parse.
+    `suspects` are responses that may list a primary key twice, `invalid` those that are rejected
+    because their body does not parse.
     """
-    own = keep(Q.own_violations(tagged, ALL_RULES), "violations")
+    own = keep(Q.own_violations(tagged, ALL_RULES, suspects), "violations")
     blocked = own.filter(F.col("rule").isin(*Q.BLOCKING_RULES)).select(*_ID)
     rejected = keep(invalid.select(*_ID).unionByName(blocked).distinct(), "rejected")
     dangling, rejected = Q.check_foreign_keys(tagged, stored_rows, rejected, keep)
@@ -103,8 +119,8 @@ def all_violations(
 
 
 def _own(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    tagged = _tagged(spark, data_dir, _keeper(spark))
-    return Q.own_violations(tagged, (rule,)).select(*Q.VIOLATION_COLUMNS)
+    tagged, suspects = _tagged(spark, data_dir, _keeper(spark))
+    return Q.own_violations(tagged, (rule,), suspects).select(*Q.VIOLATION_COLUMNS)
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +146,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """References with no parent among stored rows and rows of accepted responses."""
     keep = _keeper(spark)
-    tagged = _tagged(spark, data_dir, keep)
-    rejected = Q.own_violations(tagged, ("required", "primary_key")).select(*_ID).distinct()
+    tagged, suspects = _tagged(spark, data_dir, keep)
+    rejected = Q.own_violations(tagged, ("required", "primary_key"), suspects).select(*_ID).distinct()
     found, _ = Q.check_foreign_keys(
         tagged, lambda t: stored(spark, data_dir, t), keep(rejected, "rejected"), keep
     )
@@ -161,7 +177,10 @@ def judge(
         part = rows.select(*_ID, "landed_at", "etag", "is_valid")
         ids = part if ids is None else ids.unionByName(part)
     ids = keep(ids.distinct(), "responses")
-    violations, rejected = all_violations(tagged, ids.filter(~F.col("is_valid")), stored_rows, keep)
+    suspects = keep(repeating_responses(parsed), "suspects")
+    violations, rejected = all_violations(
+        tagged, suspects, ids.filter(~F.col("is_valid")), stored_rows, keep
+    )
     return ids, rejected, violations
 
 

@@ -34,7 +34,13 @@ from pitwall.operators import scope as S
 from pitwall.operators.merge import newest_per_key
 from pitwall.operators.quality import BLOCKING_RULES, VIOLATION_COLUMNS
 from pitwall.operators.views import semi_event_roster, semi_known_teams, semi_scoped_events
-from pitwall.plans.checks import ROSTERED, Keeper, RejectedResponse, all_violations
+from pitwall.plans.checks import (
+    ROSTERED,
+    Keeper,
+    RejectedResponse,
+    all_violations,
+    repeating_responses,
+)
 from pitwall.plans.inputs import DEFAULT_AS_OF, responses
 from pitwall.schemas import KIND_TABLES, TABLES
 from pitwall.session import new_work_dir
@@ -139,7 +145,10 @@ class SyncRun:
     def _apply(self, kind: str, batch: DataFrame, changed: DataFrame) -> None:
         tagged = self._tagged(kind, batch.filter("is_valid"))
         invalid = batch.filter(~F.col("is_valid")).select(*_ID).distinct()
-        violations, rejected = all_violations(tagged, invalid, self.warehouse.read, self.keep)
+        suspects = self.keep(repeating_responses({kind: batch}), "suspects")
+        violations, rejected = all_violations(
+            tagged, suspects, invalid, self.warehouse.read, self.keep
+        )
         if self.mode == "fail" and not rejected.isEmpty():
             first = rejected.orderBy(*_ID).first()
             raise RejectedResponse(f"response rejected: {first['endpoint']} {first['fetched_at']}")

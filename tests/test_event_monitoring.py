@@ -122,3 +122,23 @@ def test_result_latency(spark, folder):
         response(url, "[{", 1, "D", raw=True),
     ])
     assert rows(monitoring.result_latency(spark, path)) == [(KEY, 3, 2, 720.0, 1140.0, f"{KEY}_qm4")]
+
+
+def test_late_roster_rows(spark, folder):
+    """Team 1 is listed late, 2 in time, 3 late but read again after that, 4 is unknown."""
+    games = [match(KEY, 1, side(5, ["frc1", "frc2"]), side(3, ["frc3", "frc4"]))]
+    teams, games_url = f"/event/{KEY}/teams/keys", f"/event/{KEY}/matches"
+    picks = [{"name": None, "picks": ["frc1", "frc5"]}]
+    again = [match(KEY, 1, side(6, ["frc2"]), side(3, ["frc3"]))]
+    path = folder(
+        [response(teams, ["frc2"], 0, "A"), response(games_url, games, 1, "A"),
+         response(f"/event/{KEY}/alliances", picks, 2, "A"), response(games_url, games, 30, "A"),
+         response(teams, ["frc1", "frc2", "frc3", "frc4", "frc5"], 20, "B"), response(games_url, again, 40, "B"),
+         response(teams, ["frc1"], 50, "C")],
+        teams=[{"key": f"frc{n}", "team_number": n} for n in (1, 2, 3, 5)],
+        event_teams=[{"event_key": KEY, "team_key": "frc5"}],
+    )
+    assert rows(monitoring.late_roster_rows(spark, path)) == [
+        ("alliance_teams", KEY, "frc1", "Alliance 1", at(3), at(21)),
+        ("match_alliance_teams", KEY, "frc1", f"{KEY}_qm1|red", at(2), at(21)),
+    ]
