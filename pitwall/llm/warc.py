@@ -109,11 +109,14 @@ def read_records(stream, with_data: bool) -> Iterator[dict]:
         }
         digest, size, chunk = hashlib.sha1(), 0, 0
         while True:
-            if not held and left:
-                held = stream.read(min(CHUNK_BYTES, left))
-                if not held:
+            # Every chunk but the last is full, wherever the record stands in the file.
+            size_of_chunk = min(CHUNK_BYTES, left)
+            while len(held) < size_of_chunk:
+                more = stream.read(size_of_chunk - len(held))
+                if not more:
                     raise EOFError(f"record {row['record']} ends early")
-            data, held = held[: min(left, CHUNK_BYTES)], held[min(left, CHUNK_BYTES) :]
+                held += more
+            data, held = held[:size_of_chunk], held[size_of_chunk:]
             digest.update(data)
             size, left = size + len(data), left - len(data)
             so_far = {"bytes": size, "sha1": digest.hexdigest()}

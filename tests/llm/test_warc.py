@@ -27,6 +27,14 @@ def test_payloads_come_back(spark, monkeypatch):
     assert all(len(r.data) <= warc.CHUNK_BYTES for r in rows)
 
 
+def test_chunks_depend_on_the_payload_alone(spark):
+    """Equally long pages in one file, which is longer than a chunk."""
+    pages = spark.range(150).selectExpr("id page_id", "'u' url", "rpad(cast(id as string), 20000, 'xyz') html")
+    path = new_work_dir(spark, "archive-test")
+    warc.write_archive(pages.coalesce(1), path)
+    assert [r.chunk for r in warc.read_archive(spark, path, with_data=False).collect()] == [0] * 150
+
+
 def test_empty_table(spark):
     path = new_work_dir(spark, "archive-test")
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
