@@ -7,7 +7,8 @@ The different words of a batch of texts are encoded once each:
 3. the edges are grouped by word and by where they end;
 4. a fold over the end positions keeps the cheapest path to each (Viterbi).
 
-All four steps run on arrays that hold many words at a time.  A document's pieces are then
+All four steps run on arrays that hold many words at a time.  Long runs without a space are rare
+in some languages and the rule in others; they are folded one by one, in windows of bounded size.  A document's pieces are then
 those of its words.  Nothing is shuffled: a task needs only its own texts and the piece table.
 
 A model of the unigram kind scores its pieces by log probability.  A model of the BPE kind has
@@ -25,6 +26,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 FILTER_BITS = 22
 BLOCK_CHARS = 1 << 18
+# Blocks of fewer words than this are folded word by word, in windows of so many characters.
+FEW_WORDS, WINDOW = 64, 1 << 14
 # A piece of a BPE model costs this much, plus its rank.
 PIECE_COST = 1 << 24
 
@@ -152,6 +156,36 @@ class PieceTable:
         path = path.T
         return path[path >= 0], (path >= 0).sum(axis=1)
 
+    def encode_run(self, word: str) -> list[int]:
+        """Piece ids of one word of any length, at a cost in proportion to it."""
+        codes = codes_of(word)[:, None]
+        cost, last, piece = [0.0], [0], [0]
+        for start in range(0, len(codes), WINDOW):
+            # the edges that end in this window, by end and size
+            first = max(start - self.longest + 1, 0)
+            part = codes[first : start + WINDOW]
+            found = []
+            for size in range(1, min(self.longest, len(part)) + 1):
+                own, ids = (x[:, 0] for x in self.join(substrings(part, size)))
+                at = np.flatnonzero(np.isfinite(own))
+                at = at[first + at + size > start]
+                found.append((first + at + size, np.full(at.size, size), own[at], ids[at]))
+            ends, sizes, costs, ids = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((sizes, ends))
+            for end, size, own, i in zip(*(x[order].tolist() for x in (ends, sizes, costs, ids))):
+                total = cost[end - size] + own
+                if end == len(cost):
+                    cost.append(total)
+                    last.append(size)
+                    piece.append(i)
+                elif total < cost[end]:
+                    cost[end], last[end], piece[end] = total, size, i
+        path, end = [], len(codes)
+        while end > 0:
+            path.append(piece[end])
+            end -= last[end]
+        return path[::-1]
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of the texts, one after the other, and their numbers."""
         number: defaultdict[str, int] = defaultdict()
@@ -160,7 +194,11 @@ class PieceTable:
         ids, starts, sizes = [np.zeros(0, np.int32)], np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
         at = 0
         for block, rows in blocks_of_words(list(number)):
-            found, n = self.encode_block(block)
+            if len(block) < FEW_WORDS:
+                runs = [self.encode_run(word) for word in block]
+                found, n = np.array([*chain(*runs)], np.int32), np.array([*map(len, runs)])
+            else:
+                found, n = self.encode_block(block)
             ids.append(found)
             starts[rows], sizes[rows] = at + np.cumsum(n) - n, n
             at += found.size

@@ -1,6 +1,7 @@
 """Piece encoding: exact round trip, and the cheapest path against all segmentations."""
 
 import os
+import random
 from functools import cache
 
 import pytest
@@ -39,6 +40,17 @@ def test_fewest_pieces_then_lowest_ranks(table):
         assert (size, own.sum()) == best(lattice.SPACE + word)
 
 
+def test_long_runs_are_cut_like_other_words(table, monkeypatch):
+    """Word by word, in windows of a few characters, against many words at a time."""
+    rng = random.Random(1)
+    words = ["".join(rng.choices("thequickbrownaaaé日本0", k=rng.randint(1, 90))) for _ in range(300)]
+    many = table.encode(words)
+    monkeypatch.setattr(lattice, "FEW_WORDS", 10**9)
+    monkeypatch.setattr(lattice, "WINDOW", 7)
+    single = table.encode(words)
+    assert all((a == b).all() for a, b in zip(many, single))
+
+
 def test_texts_come_back_exactly(spark, table):
     texts = [*ODD, "  a  b\n\tc ", "▁ ▁▁x", "日本語 𝔘 😀 ①", "\x00�￿", "wörter ohne ende " * 9]
     coded = lattice.encode(documents(spark, texts, ids="clash"), MODEL)
