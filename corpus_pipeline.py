@@ -40,8 +40,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return decontamination.without_overlaps(docs, read(spark, folder, "benchmark"))
+    """Documents that hold no passage of the benchmark.
+
+    Benchmark texts of fewer than five words are everyday phrases and remove nothing.
+    """
+    return decontamination.without_overlaps(docs, read(spark, folder, "benchmark"), least_words=5)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
