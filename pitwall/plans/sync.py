@@ -197,21 +197,22 @@ class SyncRun:
 
     # --- whole jobs -------------------------------------------------------------------------
 
-    def run(self, steps: Sequence[str]) -> DataFrame:
-        """Run the steps in order; one summary row per table written.
+    def load(self, steps: Sequence[str]) -> None:
+        """Run the steps in order.
 
         After success, the run's intermediate results and the table parts it has replaced
         are deleted.
         """
-        written: list[str] = []
         for kind in steps:
             self.step(kind)
-            written += [*KIND_TABLES[kind], "etags"]
-        rows = []
-        for table in dict.fromkeys(t for t in TABLES if t in written):
-            rows.append((table, self.warehouse.count(table), self.touched.get(table, 0)))
         self.warehouse.remove_replaced()
         remove_own_folder(self.spark, self.folder)
+
+    def run(self, steps: Sequence[str]) -> DataFrame:
+        """Run the steps in order; one summary row per table written."""
+        self.load(steps)
+        written = {"etags"}.union(*(KIND_TABLES[kind] for kind in steps)) if steps else set()
+        rows = [(t, self.warehouse.count(t), self.touched.get(t, 0)) for t in TABLES if t in written]
         return self.spark.createDataFrame(
             rows, "table_name STRING, rows_after BIGINT, rows_touched BIGINT"
         )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import event_is_active, utc_date
 from pitwall.operators import scope as S
 from pitwall.plans.inputs import read_responses_stream
-from pitwall.plans.sync import STEPS_EVENTS, run_sync
+from pitwall.plans.sync import STEPS_EVENTS, SyncRun
 from pitwall.schemas import EVENT_KINDS, KIND_TABLES, RESPONSES_DDL, TABLES
 from pitwall.session import new_work_dir
 from pitwall.sources.feed import RESPONSE_COLUMNS, responses_of_kind
@@ -100,8 +100,8 @@ def apply_live_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse
             if day in live and days[day]["rows"]:
                 rows = spark.read.schema(RESPONSES_DDL).parquet(*days[day]["rows"])
                 at = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=days[day]["latest"])
-                run_sync(spark, rows, warehouse, at.isoformat(" "), S.SyncType.LIVE, STEPS_EVENTS,
-                         skip_stale=True)
+                sync = SyncRun(spark, rows, warehouse, at.isoformat(" "), S.SyncType.LIVE, skip_stale=True)
+                sync.load(STEPS_EVENTS)
                 mark = warehouse.mark()
         warehouse.note(DAYS, {"days": days, "after": mark})
     warehouse.remove_replaced()
