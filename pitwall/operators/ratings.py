@@ -1,10 +1,7 @@
-"""Statistics that need more than sums: team contributions, skill ratings, standings over time."""
+"""Statistics that need more than sums: team contributions and standings over time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import exp, sqrt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,11 +12,6 @@ from pitwall.sources.scan import scan_envelope_details
 
 STANDING = ["rank", "matches_played", "wins", "losses", "ties", "dq"]
 
-# Skill ratings: a new team's mean and deviation, the spread of one performance, what a match
-# adds to the deviation, and how far one match may narrow it.
-START_MEAN, START_DEVIATION = 25.0, 25 / 3
-PERFORMANCE, DRIFT, LEAST_SHRINK = 25 / 6, 25 / 300, 1e-4
-
 
 def played_sides(sides: DataFrame, slots: DataFrame) -> DataFrame:
     """Per match with two scores: `red`, `blue` (score and teams), teams in ascending order."""
@@ -74,73 +66,6 @@ def team_contributions(matches: DataFrame, sides: DataFrame, slots: DataFrame) -
     )
 
 
-def rate(ratings: dict[str, list], red: list[str], blue: list[str], result: float) -> None:
-    """Apply one match; `result` is 1, 0.5 or 0 for red.  A rating is [mean, variance, played]."""
-    for team in (*red, *blue):
-        own = ratings.setdefault(team, [START_MEAN, START_DEVIATION**2, 0])
-        own[1] += DRIFT**2
-        own[2] += 1
-    mean, variance = (
-        [sum(ratings[t][i] for t in side) for side in (red, blue)] for i in (0, 1)
-    )
-    spread = sqrt(sum(variance) + 2 * PERFORMANCE**2)
-    expected = 1 / (1 + exp((mean[1] - mean[0]) / spread))
-    for side, own, r, p in ((red, variance[0], result, expected), (blue, variance[1], 1 - result, 1 - expected)):
-        shrink = sqrt(own) / spread * p * (1 - p) / spread**2
-        for team in side:
-            rating = ratings[team]
-            rating[0] += rating[1] / spread * (r - p)
-            rating[1] *= max(LEAST_SHRINK, 1 - rating[1] * shrink)
-
-
-def season_skill_ratings(
-    events: DataFrame, matches: DataFrame, sides: DataFrame, slots: DataFrame
-) -> DataFrame:
-    """Skill of every team after its last match of each season, and how sure it is.
-
-    Each match changes the ratings that the next one starts from, so a season is read in
-    order.  Its matches stream through one task, which holds nothing but the team's ratings.
-    """
-    when = F.coalesce("actual_time", "time")
-    order = matches.join(events.select(F.col("key").alias("event_key"), "year"), "event_key").select(
-        F.col("key").alias("match_key"), "year", when.isNull().alias("untimed"), when.alias("at")
-    )
-    result = F.when(F.col("red.score") > F.col("blue.score"), 1.0).when(
-        F.col("red.score") == F.col("blue.score"), 0.5
-    ).otherwise(0.0)
-    games = (
-        played_sides(sides, slots)
-        .filter(
-            (F.size("red.teams") > 0) & (F.size("blue.teams") > 0)
-            & ~F.arrays_overlap("red.teams", "blue.teams")
-        )
-        .join(order, "match_key")
-        .repartition("year")
-        .sortWithinPartitions("year", "untimed", "at", "match_key")
-        .select("year", F.col("red.teams").alias("red"), F.col("blue.teams").alias("blue"), result.alias("result"))
-    )
-
-    def table(year: int, ratings: dict[str, list]) -> pd.DataFrame:
-        rows = [(team, year, n, mean, sqrt(v)) for team, (mean, v, n) in ratings.items()]
-        return pd.DataFrame(rows, columns=["team_key", "year", "played", "skill", "uncertainty"])
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        year, ratings = None, {}
-        for batch in batches:
-            for now, red, blue, won in zip(*(batch[c] for c in batch.columns)):
-                if now != year:
-                    if ratings:
-                        yield table(year, ratings)
-                    year, ratings = now, {}
-                rate(ratings, list(red), list(blue), won)
-        if ratings:
-            yield table(year, ratings)
-
-    return games.mapInPandas(
-        read, "team_key string, year int, played long, skill double, uncertainty double"
-    )
-
-
 def standings_history(usable_rankings: DataFrame) -> DataFrame:
     """Each unbroken stretch of an equal standing of a team at an event, in order of fetching.
 

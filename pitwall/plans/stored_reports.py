@@ -15,7 +15,10 @@ from pitwall.operators import views as V
 from pitwall.operators.breakdowns import breakdown_profile as _breakdown_profile
 from pitwall.operators.positions import ordered_positions
 from pitwall.operators.reshape import union_all as _union_all
+from pitwall.operators.skills import season_skill_ratings as _season_skill_ratings
+from pitwall.plans.checks import Keeper
 from pitwall.plans.inputs import as_of_or_default, stored
+from pitwall.session import new_work_dir
 
 
 def alliance_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,9 +192,10 @@ def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill rating of every team per season, from its match results."""
-    return R.season_skill_ratings(
+    return _season_skill_ratings(
         *(stored(spark, data_dir, t)
-          for t in ("events", "matches", "match_alliances", "match_alliance_teams"))
+          for t in ("events", "matches", "match_alliances", "match_alliance_teams")),
+        keep=Keeper(spark, new_work_dir(spark, "ratings")),
     )
 
 
