@@ -88,10 +88,28 @@ def not_older_than_token(rows: DataFrame, etags: DataFrame) -> DataFrame:
     return kept.drop("_token_at")
 
 
+def keep_responses_once(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `rows` whose response is in `ids`; of equal rows, the first one in the files.
+
+    `rows` must read Parquet files, without a projection so far.  Copies are told apart by a
+    digest of the body and by their place in the files, so no body is moved to find them.
+    """
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    placed = rows.withColumns(place)
+    others = [c for c in rows.columns if c != "body"]
+    narrow = placed.select(*others, F.sha2("body", 256).alias("_digest"), *place)
+    first = (
+        keep_responses(narrow, ids)
+        .groupBy(*others, "_digest")
+        .agg(F.min(F.struct(*place)).alias("first"))
+        .select("first.*")
+    )
+    return placed.join(first, list(place), "left_semi").select(*rows.columns)
+
+
 def changed_responses(ok: DataFrame, etags: DataFrame) -> DataFrame:
-    """Status-200 rows (repeats once) whose token changed; all columns of `ok` are kept."""
-    kept = keep_responses(ok, changed_ids(response_ids(ok), etags)).dropDuplicates()
-    return kept.select(*ok.columns)
+    """Status-200 rows of the landed files (repeats once) whose token changed, all columns."""
+    return keep_responses_once(ok, changed_ids(response_ids(ok), etags))
 
 
 def token_checkpoint(processed: DataFrame) -> DataFrame:

@@ -170,7 +170,13 @@ def judge(
     resp: DataFrame, stored_rows: Callable[[str], DataFrame], keep: Keeper
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every status-200 response, those that are rejected, and all violations."""
-    parsed = parse_feed(resp, keep)
+    return judge_parsed(parse_feed(resp, keep), stored_rows, keep)
+
+
+def judge_parsed(
+    parsed: dict[str, DataFrame], stored_rows: Callable[[str], DataFrame], keep: Keeper
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same for a feed that `parse_feed` has parsed."""
     tagged = tagged_tables(parsed, stored_rows("event_teams"))
     ids = None
     for rows in parsed.values():
