@@ -6,9 +6,13 @@ which events are live.  The result depends neither on how the rows of a day are
 nor on how they fall into micro-batches:
 
 * rows are kept by landing day beside the tables;
-* the tables are remembered as they were before each day;
-* a micro-batch with rows of a day goes back to that state and applies the whole day again, and
-  the days after it, if there are any.
+* the tables are remembered as they were before the last day, and before the days that a
+  micro-batch brought with it;
+* a micro-batch with rows of a day goes back to the state before it and applies the whole day
+  again, and the days after it, if there are any.
+
+Days that are applied together take one pass per live day of an event (see `live_days`), so a long
+backlog takes hardly longer than a single event.
 
 So a match that lands before its roster gets its teams as soon as the roster lands that day.  All
 of this appears in one version of the warehouse: a reader sees a micro-batch whole or not at all,
@@ -20,20 +24,19 @@ A response that was fetched before the one whose token is stored for its endpoin
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import event_is_active, utc_date
-from pitwall.operators import scope as S
+from pitwall.functions.columns import utc_date
 from pitwall.plans.inputs import read_responses_stream
-from pitwall.plans.sync import STEPS_EVENTS, SyncRun
+from pitwall.plans.sync import STEPS_EVENTS
 from pitwall.schemas import EVENT_KINDS, KIND_TABLES, RESPONSES_DDL, TABLES
 from pitwall.session import new_work_dir
 from pitwall.sources.feed import RESPONSE_COLUMNS, responses_of_kind
 from pitwall.sources.tables import Warehouse, import_tables, names_in
+from pitwall.streaming.live_days import sync_days
 
 LIVE_INTERVAL = "7 minutes"
 LIVE_TABLES = [t for kind in STEPS_EVENTS for t in KIND_TABLES[kind]] + ["etags"]
@@ -61,19 +64,6 @@ def keep_by_day(batch: DataFrame, folder: str) -> dict[str, dict]:
     }
 
 
-def live_days(spark: SparkSession, days: dict[str, dict], events: DataFrame) -> set[str]:
-    """The days on which some event is live at the latest landing time.
-
-    A live sync never changes the events, so all days are judged in one job.
-    """
-    rows = [(day, found["latest"]) for day, found in days.items()]
-    at = F.timestamp_micros("latest")
-    live = (F.col("year") == F.year(at)) & event_is_active(at, "start_date", "end_date", "timezone")
-    dates = events.select("year", "start_date", "end_date", "timezone")
-    known = F.broadcast(spark.createDataFrame(rows, "day string, latest long"))
-    return {row.day for row in dates.join(known, live).select("day").distinct().collect()}
-
-
 def apply_live_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
     """Apply landed responses, together with all rows that landed on the same days before.
 
@@ -85,25 +75,28 @@ def apply_live_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse
     with warehouse.one_commit():
         note = warehouse.state["notes"].get(DAYS)
         days = note["days"] if note and warehouse.is_at(note["after"]) else {}
+        first = min(landed)
+        applied = min((day for day in days if day >= first), default=None)
+        if applied:
+            # Days that were applied together have one state before them.
+            before = days[applied]["before"]
+            warehouse.go_back(before)
+            first = min(first, *(day for day in days if days[day]["before"] == before))
         for day, new in landed.items():
             known = days.setdefault(day, {"latest": new["latest"], "rows": []})
             known["latest"] = max(known["latest"], new["latest"])
             known["rows"] = known["rows"] + new["rows"]
-        again = sorted(day for day in days if day >= min(landed))
-        applied = [day for day in again if "before" in days[day]]
-        if applied:
-            warehouse.go_back(days[applied[0]]["before"])
-        live = live_days(spark, {day: days[day] for day in again}, warehouse.read("events"))
-        mark = warehouse.mark()
-        for day in again:
-            days[day]["before"] = mark
-            if day in live and days[day]["rows"]:
-                rows = spark.read.schema(RESPONSES_DDL).parquet(*days[day]["rows"])
-                at = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=days[day]["latest"])
-                sync = SyncRun(spark, rows, warehouse, at.isoformat(" "), S.SyncType.LIVE, skip_stale=True)
-                sync.load(STEPS_EVENTS)
-                mark = warehouse.mark()
-        warehouse.note(DAYS, {"days": days, "after": mark})
+        again = sorted(day for day in days if day >= first)
+        # More rows of the last day are likely to land, so it can be applied again on its own.
+        for together in (again[:-1], again[-1:]):
+            before = warehouse.mark()
+            for day in together:
+                days[day]["before"] = before
+            folders = [folder for day in together for folder in days[day]["rows"]]
+            if folders:
+                rows = spark.read.schema(RESPONSES_DDL).parquet(*folders)
+                sync_days(spark, rows, {day: days[day]["latest"] for day in together}, warehouse)
+        warehouse.note(DAYS, {"days": days, "after": warehouse.mark()})
     warehouse.remove_replaced()
 
 

@@ -17,7 +17,7 @@ from feed_builder import match, side
 from pitwall.operators import scope as S
 from pitwall.plans.sync import STEPS_EVENTS, run_sync
 from pitwall.schemas import TABLES
-from pitwall.sources.tables import Warehouse
+from pitwall.sources.tables import Warehouse, names_in
 from pitwall.streaming.live import start_live_stream
 from warehouse_builder import EVENT, TEAMS, seed
 
@@ -160,3 +160,28 @@ def test_rows_of_other_jobs_stay(spark, tmp_path):
     land(str(tmp_path / "landing"), [DAYS[0][1:]])
     run_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
     assert (wh.count("event_teams"), wh.count("matches")) == (7, 1)
+
+
+def test_a_backlog_takes_as_many_turns_as_an_event_has_live_days(spark, tmp_path):
+    """Three live days of two events in two turns; both events list one match."""
+    other = "2026xyz"
+    dates = {"key": other, "start_date": dt.date(2026, 3, 20), "end_date": dt.date(2026, 3, 21)}
+    one_by_one, together = seed(spark), seed(spark)
+    for wh in (one_by_one, together):
+        event = wh.read("events").first().asDict() | dates
+        stored = wh.read("events").unionByName(spark.createDataFrame([event], TABLES["events"].stored_schema))
+        wh.replace("events", stored)
+    late = [row(f"/event/{other}/teams/keys", TEAMS, "S", ts(20, 9), ts(20, 9)),
+            row(f"/event/{other}/matches", [qm(1, 7, 7), match(other, 1, side(1, TEAMS[:3]), side(2, TEAMS[3:]))],
+                "O", ts(20, 10), ts(20, 11))]
+    days = [*DAYS[:2], late, [row("/teams/0", [], "T", ts(30, 9), ts(30, 9))]]
+    for rows in days:
+        df = spark.createDataFrame(pa.Table.from_pylist(rows, schema=SCHEMA).to_pandas())
+        as_of = max(r["landed_at"] for r in rows).strftime("%Y-%m-%d %H:%M:%S")
+        run_sync(spark, df, one_by_one, as_of, S.SyncType.LIVE, STEPS_EVENTS, skip_stale=True)
+    land(str(tmp_path / "landing"), days)
+    run_stream(spark, str(tmp_path / "landing"), together, str(tmp_path / "ckpt"))
+    assert snapshot(together) == snapshot(one_by_one)
+    scores = {(r.match_key, r.alliance_color): r.score for r in together.read("match_alliances").collect()}
+    assert scores[f"{EVENT}_qm1", "red"] == 7
+    assert len(names_in(spark, f"{together.root}/_quarantine")) == 2
