@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,37 +32,40 @@ def listed_keys(usable: DataFrame, tagged_by_table: Mapping[str, DataFrame]) ->
 
 
 def needed_responses(
-    usable: DataFrame, rejected: DataFrame, tagged_by_table: Mapping[str, DataFrame]
+    usable: DataFrame,
+    rejected: DataFrame,
+    tagged_by_table: Mapping[str, DataFrame],
+    keep: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
     """The responses that are the newest to list some key, or the newest accepted ones to do so.
 
     `usable` has endpoint, fetched_at, landed_at and etag of every usable response; `rejected`
     names those that a load refuses.  Of responses fetched at one time, the one landed last is the
     newest, then the one with the greatest endpoint.  `n_current` counts the keys for which a
-    response is the newest of all.
+    response is the newest of all.  `keep(rows, name)` writes an intermediate result and reads it
+    back.
 
-    A key listed by very many responses costs one row per task: both maxima are taken before
-    the rows are brought together.
+    Each task reduces its rows to the latest fetch per key and endpoint before anything is joined,
+    so a key costs little however often it is fetched.  Only endpoints whose latest fetch of a key
+    is refused are searched again, for the latest accepted one.
     """
     refused = rejected.select(*_ID, F.lit(True).alias("refused")).distinct()
     judged = usable.groupBy(*_ID).agg(F.max("landed_at").alias("landed_at")).join(refused, _ID, "left")
-    response = F.struct("fetched_at", "landed_at", "endpoint")
-    newest = (
-        listed_keys(usable, tagged_by_table)
-        .join(judged, _ID)
-        .groupBy("about", "key")
-        .agg(
-            F.max(response).alias("of_all"),
-            F.max(F.when(F.col("refused").isNull(), response)).alias("of_accepted"),
-        )
-    )
-    either = F.array(
-        F.struct(F.col("of_all").alias("r"), F.lit(1).alias("current")),
-        F.struct(F.col("of_accepted").alias("r"), F.lit(0).alias("current")),
-    )
-    return (
-        newest.select(F.explode(either).alias("n"))
-        .filter(F.col("n.r").isNotNull())
-        .groupBy("n.r.endpoint", "n.r.fetched_at")
-        .agg(F.sum("n.current").alias("n_current"))
-    )
+    listed = listed_keys(usable, tagged_by_table)
+    latest = keep(_latest_fetches(listed).join(judged, _ID), "latest-fetches")
+    again = keep(latest.filter("refused").select("endpoint").distinct(), "refused-endpoints")
+    accepted = _latest_fetches(
+        listed.join(again, "endpoint", "left_semi").join(refused, _ID, "left_anti")
+    ).join(judged, _ID)
+    accepted = accepted.unionByName(latest.filter(F.col("refused").isNull()))
+    newest = _newest_responses(latest, 1).unionByName(_newest_responses(accepted, 0))
+    return newest.groupBy("r.endpoint", "r.fetched_at").agg(F.sum("current").alias("n_current"))
+
+
+def _latest_fetches(listed: DataFrame) -> DataFrame:
+    return listed.groupBy("about", "key", "endpoint").agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def _newest_responses(fetches: DataFrame, current: int) -> DataFrame:
+    newest = F.max(F.struct("fetched_at", "landed_at", "endpoint")).alias("r")
+    return fetches.groupBy("about", "key").agg(newest).select("r", F.lit(current).alias("current"))

@@ -60,3 +60,13 @@ def test_changed_responses_keep_one_of_equal_copies(spark, folder):
     assert changed.columns == ok.columns
     assert changed.count() == 8 - 1
     assert changed.exceptAll(ok).isEmpty()
+
+
+def test_a_refused_newest_response_leaves_the_accepted_one(spark, folder, tmp_path_factory):
+    """The key is listed three times but joined once per endpoint."""
+    path = folder([response("/teams/0", [team(1)], 0, "A"), response("/teams/0", [team(1)], 1, "B"),
+                   response("/teams/0", [team(1), team(1)], 2, "C")])
+    out = str(tmp_path_factory.mktemp("compacted"))
+    needed = compact(read_responses(spark, f"{path}/responses.parquet"), stored_nothing(spark), out)
+    assert {(r.fetched_at, r.n_current) for r in needed.collect()} == {(at(1), 0), (at(2), 3)}
+    assert spark.read.parquet(f"{out}/steps/*-latest-fetches").count() == 3
