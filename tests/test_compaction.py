@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from feed_builder import at, match, response, side, team
 from pitwall.operators.changes import changed_responses
-from pitwall.plans import feed_reports
+from pitwall.plans import feed_reports, maintenance
 from pitwall.plans.maintenance import compact
 from pitwall.schemas import TABLES
 from pitwall.sources.feed import read_responses
@@ -70,3 +70,12 @@ def test_a_refused_newest_response_leaves_the_accepted_one(spark, folder, tmp_pa
     needed = compact(read_responses(spark, f"{path}/responses.parquet"), stored_nothing(spark), out)
     assert {(r.fetched_at, r.n_current) for r in needed.collect()} == {(at(1), 0), (at(2), 3)}
     assert spark.read.parquet(f"{out}/steps/*-latest-fetches").count() == 3
+
+
+def test_a_match_batch_is_parsed_once(spark, folder, tmp_path_factory, monkeypatch):
+    work = str(tmp_path_factory.mktemp("merged"))
+    monkeypatch.setattr(maintenance, "new_work_dir", lambda *_: work)
+    found = maintenance.upsert_many(spark, folder(landed()))
+    assert {r.table_name: r.rows_after for r in found.collect()} == {
+        "matches": 2, "match_alliances": 4, "match_alliance_teams": 0}
+    assert spark.read.parquet(f"{work}/steps/*-documents").count() == 2
