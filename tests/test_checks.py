@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feed_builder import event, feed, match, response, side, team
 from pitwall.functions.columns import local_date
 from pitwall.plans import checks
+from pitwall.schemas import TABLES
 from pitwall.sources.feed import parsed_responses
 from warehouse_builder import EVENT, TEAMS, seed
 
@@ -78,6 +79,21 @@ def test_rejections_cascade(spark, tmp_path):
         False, False, False, True]
 
 
+def test_parents_of_the_same_element_are_never_open(spark, tmp_path):
+    """Sides, slots and picks that are not stored yet leave nothing to search."""
+    one_sided = match(EVENT, 2, side(1, TEAMS[:3]), None)
+    rows = [response(f"/event/{EVENT}/matches", [*GOOD, one_sided], 0, "A"),
+            response(f"/event/{EVENT}/alliances", [{"name": None, "picks": TEAMS[:3]}, {"picks": TEAMS[3:]}], 1, "B")]
+    tagged = checks.tagged_tables(checks.parse_feed(feed(spark, rows), checks.Keeper(spark, f"{tmp_path}/parsed")))
+    for table, child in tagged.items():
+        for ref in (r for r in TABLES[table].references if r.same_element):
+            parents = tagged[ref.parent].select("endpoint", "fetched_at", *ref.parent_columns)
+            names = ["endpoint", "fetched_at", *ref.columns]
+            assert not child.isEmpty() and child.join(parents.toDF(*names), names, "left_anti").isEmpty()
+    validate(spark, tmp_path, *rows)
+    assert spark.read.parquet(f"{tmp_path}/steps/*-open-references").isEmpty()
+
+
 def test_fail_mode_raises(spark, tmp_path):
     with pytest.raises(checks.RejectedResponse):
         validate(spark, tmp_path, response("/teams/0", "[{", 0, "A", raw=True), mode="fail")
