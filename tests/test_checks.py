@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feed_builder import event, feed, match, response, side, team
 from pitwall.functions.columns import local_date
+from pitwall.operators import quality as Q
 from pitwall.plans import checks
 from pitwall.schemas import TABLES
 from pitwall.sources.feed import parsed_responses
@@ -94,6 +95,23 @@ def test_parents_of_the_same_element_are_never_open(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/steps/*-open-references").isEmpty()
 
 
+def test_only_rows_that_break_a_rule_are_compared_with_the_roster(spark, tmp_path):
+    """The other slots and standings are never moved between tasks, however long the roster is."""
+    stranger = "frc77"
+    twice = [match(EVENT, n, side(1, [team, team]), side(2, [])) for n, team in enumerate((TEAMS[0], stranger), 1)]
+    rows = [response(f"/event/{EVENT}/matches", twice, 0, "A")]
+    roster = seed(spark).read("event_teams")
+    parsed = checks.parse_feed(feed(spark, rows), checks.Keeper(spark, str(tmp_path)), ["matches", "rankings"])
+    tagged = checks.tagged_tables(parsed, roster)
+    for table, pattern in {"match_alliance_teams": "(red|blue)", "rankings": r"\d{4}[a-z0-9]+"}.items():
+        found = Q.check_rows(tagged[table], table, ("pattern",))
+        _, join, below = found._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftSemi")
+        assert join and pattern in below
+    suspects = checks.tagged_tables(checks.repeating_responses(parsed), roster)
+    found = Q.own_violations(tagged, ("primary_key",), suspects).collect()
+    assert [(v.table_name, v.pos, v.value) for v in found] == [("match_alliance_teams", 0, "2")]
+
+
 def test_fail_mode_raises(spark, tmp_path):
     with pytest.raises(checks.RejectedResponse):
         validate(spark, tmp_path, response("/teams/0", "[{", 0, "A", raw=True), mode="fail")
