@@ -95,6 +95,18 @@ def test_parents_of_the_same_element_are_never_open(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/steps/*-open-references").isEmpty()
 
 
+def test_rows_of_a_response_share_the_search_for_a_parent(spark, tmp_path):
+    """Three matches of an unknown event are three violations, but only one parent to look for."""
+    url = "/event/2026zzz/matches"
+    unknown = [match("2026zzz", n, side(1, []), side(2, [])) for n in (1, 2, 3)]
+    found, violations = validate(spark, tmp_path, response(url, unknown, 0, "A"))
+    assert found == {(url, 0): (False, 3)}
+    assert violations == [("matches", "foreign_key", "event_key", "2026zzz")] * 3
+    searched = spark.read.parquet(f"{tmp_path}/steps/*-unanswered").distinct().collect()
+    assert [(r.parent, r.value, r.endpoint) for r in searched] == [("events", "2026zzz", url)]
+    assert spark.read.parquet(f"{tmp_path}/steps/*-asked").count() == 1
+
+
 def test_only_rows_that_break_a_rule_are_compared_with_the_roster(spark, tmp_path):
     """The other slots and standings are never moved between tasks, however long the roster is."""
     stranger = "frc77"
